@@ -18,7 +18,7 @@ from shiftcast.operators.demand import hourly_demand_from_raw
 from shiftcast.operators.features import chronological_split, demand_features
 from shiftcast.operators.model import DEFAULT_FOREST, ForestSettings, fit_demand_model
 from shiftcast.operators.schedule import build_schedule, replay_forecast
-from shiftcast.session import shared_dir, work_path
+from shiftcast.session import ensure_checkpoint_dir, work_path
 from shiftcast.sources.tables import read_table, table_path
 
 _lock = threading.RLock()
@@ -45,13 +45,6 @@ def _memoized(spark: SparkSession, kind: str, data_dir: str, build, names=("fct_
         return _memo[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's checkpoint folder at the shared folder if it has none."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
-
-
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
