@@ -35,6 +35,9 @@ class ForestSettings:
     max_bins: int = 256
     feature_subset: str = "all"
     subsampling_rate: float = 1.0
+    # Memory for split statistics per pass: more nodes per pass means fewer
+    # passes over the data for deep trees.
+    max_memory_mb: int = 1024
 
     @property
     def n_features(self) -> int:
@@ -57,12 +60,23 @@ def forest_pipeline(settings: ForestSettings = DEFAULT_FOREST) -> Pipeline:
         featureSubsetStrategy=settings.feature_subset,
         subsamplingRate=settings.subsampling_rate,
         bootstrap=True,
+        maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 
 
 def _model_input(df: DataFrame) -> DataFrame:
-    return df.select(*MODEL_FEATURES, F.col("orders").cast("double").alias("label"))
+    """Feature and label columns, spread over at least the default parallelism.
+
+    A small, coalesced demand table can sit in one partition, which would
+    train every tree in one task; large inputs keep their partitioning.
+    """
+    out = df.select(*MODEL_FEATURES, F.col("orders").cast("double").alias("label"))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < parallelism:
+        out = out.repartition(parallelism)
+    return out
 
 
 def fit_demand_model(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel:
