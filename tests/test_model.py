@@ -15,13 +15,13 @@ from shiftcast.operators.features import demand_features
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    # Orders are a noiseless function of place and hour.
+    # Orders are a noiseless function of place and hour that no business flag captures.
     rows = []
     for d in range(28):
         day = dt.date(2024, 1, 1) + dt.timedelta(days=d)
         for place in (100, 200, 300):
             for hour in range(6, 24):
-                orders = (place // 100) * 3 + (8 if 11 <= hour <= 14 else 0) + hour % 3
+                orders = (place // 100) * 6 + (hour - 6)
                 rows.append((place, day, hour, day.strftime("%A"), orders))
     df = spark.createDataFrame(rows, "place_id BIGINT, date DATE, hour INT, weekday STRING, orders BIGINT")
     return demand_features(df).cache()
