@@ -233,6 +233,19 @@ def latest_version_key(df: DataFrame, version: str) -> list[Column]:
     return parts
 
 
+def columns_deciding(columns: list[str], wanted: list[str], key: str = "id", version: str = "updated") -> list[str]:
+    """The columns that decide the kept row's values of ``wanted``.
+
+    Ties on ``version`` are broken by the columns in table order, so the kept
+    row's value of a column depends only on the columns up to it: reading that
+    prefix (plus key and version) gives the same values of ``wanted`` as
+    reading the whole row, and lets the scan skip everything after it.
+    """
+    last = max(columns.index(c) for c in wanted)
+    keep = set(columns[: last + 1]) | {key, version}
+    return [c for c in columns if c in keep]
+
+
 def keep_latest(df: DataFrame, key: str = "id", version: str = "updated") -> DataFrame:
     """Keep one row per ``key``: greatest ``version`` (nulls last), ties to the row
     that sorts first by the remaining columns ascending, nulls last.

@@ -14,20 +14,24 @@ from pyspark.sql import types as T
 from shiftcast.functions.calendar import day_name, day_of_week
 from shiftcast.functions.epoch import EPOCH_MAX_SECONDS, utc_date_of_seconds, utc_hour_of_seconds
 from shiftcast.functions.staffing import round_half_even
-from shiftcast.operators.cleaning import clean_values, finish_table, normalize_columns, sensitive_columns
+from shiftcast.operators.cleaning import clean_values, columns_deciding, finish_table, normalize_columns, sensitive_columns
 
 DEMAND_SCHEMA = "place_id BIGINT, date DATE, hour INT, weekday STRING, orders BIGINT"
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
+def current_orders(raw_orders: DataFrame, wanted: list[str] | None = None) -> DataFrame:
     """The kept version of every order id, by the generic cleaning rules.
 
+    With ``wanted``, only the columns that decide those values of the kept
+    row are read (see :func:`columns_deciding`), so the scan prunes the rest.
     Epoch columns are left as seconds: conversion is monotonic, so the kept
     row is the same, and demand reads the seconds directly.
     """
     named = normalize_columns(raw_orders)
-    kept = clean_values(named.drop(*sensitive_columns(named)))
-    return finish_table(kept)
+    named = named.drop(*sensitive_columns(named))
+    if wanted is not None:
+        named = named.select(*columns_deciding(named.columns, wanted))
+    return finish_table(clean_values(named))
 
 
 def _slot_parts(orders: DataFrame):
@@ -71,7 +75,7 @@ def hourly_demand(orders: DataFrame) -> DataFrame:
 
 
 def hourly_demand_from_raw(raw_orders: DataFrame) -> DataFrame:
-    return hourly_demand(current_orders(raw_orders))
+    return hourly_demand(current_orders(raw_orders, ["place_id", "created"]))
 
 
 def write_demand(demand: DataFrame, path: str) -> None:

@@ -37,7 +37,7 @@ class ForestSettings:
     subsampling_rate: float = 1.0
     # Memory for split statistics per pass: more nodes per pass means fewer
     # passes over the data for deep trees.
-    max_memory_mb: int = 1024
+    max_memory_mb: int = 2048
 
     @property
     def n_features(self) -> int:

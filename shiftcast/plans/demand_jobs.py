@@ -54,7 +54,7 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_ordered_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = D.current_orders(read_table(spark, data_dir, "fct_orders"))
+    orders = D.current_orders(read_table(spark, data_dir, "fct_orders"), ["place_id", "created"])
     counted = D.order_slots(orders, keep=("id",)).select("id", "place_id")
     return rank_items(counted, read_table(spark, data_dir, "fct_order_items"), 10)
 
