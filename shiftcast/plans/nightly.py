@@ -35,7 +35,7 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     written: list[tuple[str, str]] = []
 
     tables = load_catalog(spark, data_dir, NIGHTLY_TABLES)
-    audit = [catalog.clean_and_write(spark, n, df, os.path.join(out_dir, "cleaned", n)) for n, df in tables.items()]
+    audit = catalog.per_table(lambda n, df: catalog.clean_and_write(spark, n, df, os.path.join(out_dir, "cleaned", n)), tables)
     audit_path = os.path.join(out_dir, "cleaned", "_audit")
     spark.createDataFrame(audit, catalog.AUDIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(audit_path)
     written += [(f"cleaned/{n}", os.path.join(out_dir, "cleaned", n)) for n in tables] + [("cleaned/_audit", audit_path)]
@@ -45,10 +45,9 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     newest = orders.agg(F.max("received_at")).first()[0]
     if newest is not None:
         store.run_incremental(orders, newest)
-    demand_path = os.path.join(out_dir, "hourly_demand")
-    store.demand().repartition("date").write.mode("overwrite").partitionBy("date").parquet(demand_path)
-    written.append(("hourly_demand", demand_path))
-    demand = spark.read.parquet(demand_path).select("place_id", "date", "hour", "weekday", "orders")
+    # The store's demand table is the published demand table: no second copy.
+    demand = store.demand()
+    written.append(("hourly_demand", os.path.join(store.root, "demand")))
 
     fitted = M.fit_demand_model(demand_features(demand))
     model_path = os.path.join(out_dir, "model")
@@ -67,6 +66,7 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     A.alert_feed(A.daily_profile(schedule)).write.mode("overwrite").parquet(alerts_path)
     written.append(("alert_feed", alerts_path))
 
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+    counts = {"hourly_demand": demand.count()}
+    rows = [(name, path, counts[name] if name in counts else spark.read.parquet(path).count()) for name, path in written]
     rows.append(("model", model_path, len(M.forest_of(fitted).trees)))
     return spark.createDataFrame(rows, "output STRING, path STRING, rows BIGINT")
