@@ -559,3 +559,57 @@ SELECT p.place_id, CAST(p.rank AS INTEGER) AS rank, p.item_id, n.item_name, p.un
 FROM (SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY units DESC, orders DESC, item_id) AS rank FROM per_item) p
 LEFT JOIN names n ON n.item_id = p.item_id
 WHERE p.rank <= 10"""
+
+# The current-state order table: newest version per id, epoch columns as UTC timestamps.
+CURRENT_ORDERS = f"""WITH {DEMAND_CTES}
+SELECT id, place_id, user_id, {_utc('created')} AS created, {_utc('updated')} AS updated, total_amount,
+       status, order_type, campaign_id, received_at
+FROM orders_kept"""
+
+# Candidate epoch columns of the raw tables, after names are normalized and personal columns dropped.
+_EPOCH_CANDIDATES = (
+    ("fct_orders", "created"), ("fct_orders", "updated"), ("fct_orders", "promise_time"),
+    ("dim_places", "created"), ("dim_places", "updated"),
+    ("dim_users", "created"), ("dim_users", "updated"),
+    ("dim_campaigns", "created"), ("dim_campaigns", "start_date_time"), ("dim_campaigns", "end_date_time"),
+    ("fct_bonus_codes", "created"), ("fct_bonus_codes", "updated"),
+    ("fct_bonus_codes", "end_date_time"), ("fct_bonus_codes", "start_date_time"),
+)
+
+EPOCH_DETECTION = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       count({c}) > 0 AND min({c}) >= 0 AND max({c}) <= 4102444800 AS converted,
+       count({c}) AS non_null, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value
+FROM {t}"""
+    for t, c in _EPOCH_CANDIDATES
+)
+
+# Kept columns of each raw table after rules 1-3, as cleaned SQL expressions.
+_CLEANED_COLUMNS = {
+    "fct_orders": [
+        "id", "place_id", "user_id", "created", "updated",
+        "CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END", _clean("status"), _clean("order_type"),
+        "campaign_id", "promise_time", "received_at", _clean("note"),
+    ],
+    "fct_order_items": ["id", "order_id", "item_id", "quantity", "CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END", _clean("item_name"), "options"],
+    "dim_places": ["id", _clean("title"), _clean("timezone"), "created", "updated", _clean("status")],
+    "dim_users": ["id", "created", "updated", "orders", _clean("language")],
+    "dim_campaigns": ["id", "place_id", _clean("type"), _clean("title"), "created", "start_date_time", "end_date_time", "CASE WHEN isnan(budget) THEN NULL ELSE budget END"],
+    "fct_bonus_codes": ["id", "user_id", "created", "updated", "end_date_time", "start_date_time", "place_id", "points", "redemptions"],
+    "disruption_requests": [
+        "scenario_id", "place_id", "date", _clean("disruption_type"), _clean("affected_shift"), "num_calloffs",
+        "demand_increase_pct", "orders_per_staff", "min_staff", "max_staff", "requested_at",
+    ],
+    "alert_clicks": ["action_id", "place_id", _clean("alert_id"), _clean("action"), "clicked_at"],
+}
+
+
+def _distinct_rows(table: str) -> str:
+    cols = ", ".join(f"{c} AS c{i}" for i, c in enumerate(_CLEANED_COLUMNS[table]))
+    return f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table}))"
+
+
+DUPLICATE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, {_distinct_rows(t)} AS rows_after"
+    for t in _CLEANED_COLUMNS
+)
