@@ -613,3 +613,56 @@ DUPLICATE_COUNTS = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, {_distinct_rows(t)} AS rows_after"
     for t in _CLEANED_COLUMNS
 )
+
+# Personal-data columns of each raw table and its raw column count.
+_DROPPED = {
+    "fct_orders": (["customer_mobile_phone", "customer_name"], 14),
+    "fct_order_items": ([], 7),
+    "dim_places": (["address", "latitude", "longitude", "website"], 10),
+    "dim_users": (["email", "first_name", "mobile_phone"], 8),
+    "dim_campaigns": ([], 8),
+    "fct_bonus_codes": ([], 9),
+    "disruption_requests": ([], 11),
+    "alert_clicks": ([], 5),
+}
+_VERSIONED = ("fct_orders", "dim_places", "dim_users", "fct_bonus_codes")
+
+
+def _converted(table: str) -> str:
+    cols = sorted(c for t, c in _EPOCH_CANDIDATES if t == table)
+    parts = [
+        f"CASE WHEN count({c}) > 0 AND min({c}) >= 0 AND max({c}) <= 4102444800 THEN ['{c}'] ELSE [] END" for c in cols
+    ]
+    if not parts:
+        return "CAST([] AS VARCHAR[])"
+    return f"(SELECT CAST(list_concat({', '.join(parts)}) AS VARCHAR[]) FROM {table})" if len(parts) > 1 else f"(SELECT CAST({parts[0]} AS VARCHAR[]) FROM {table})"
+
+
+def _audit(table: str) -> str:
+    dropped, n_cols = _DROPPED[table]
+    distinct = _distinct_rows(table)
+    if table in _VERSIONED:
+        after = f"(SELECT count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) FROM {table})"
+    else:
+        after = distinct
+    dropped_sql = "CAST([" + ", ".join(f"'{c}'" for c in dropped) + "] AS VARCHAR[])"
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before, {after} AS rows_after,
+       CAST({n_cols} AS INTEGER) AS columns_before, CAST({n_cols - len(dropped)} AS INTEGER) AS columns_after,
+       {dropped_sql} AS dropped_columns, {_converted(table)} AS converted_columns,
+       (SELECT count(*) FROM {table}) - {distinct} AS duplicates_removed, {distinct} - {after} AS versions_removed"""
+
+
+CLEANING_AUDIT = " UNION ALL ".join(_audit(t) for t in _DROPPED)
+
+_CATALOG_TABLES = ", ".join(f"'{t}'" for t in _DROPPED)
+
+COLUMN_NAME_MAP = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name AS raw_name,
+       trim(regexp_replace(lower(column_name), '[^a-z0-9]+', '_', 'g'), '_') AS clean_name
+FROM information_schema.columns WHERE table_name IN ({_CATALOG_TABLES})"""
+
+# The personal-data names that occur in these tables.
+REMOVED_COLUMNS = f"""
+SELECT table_name, clean_name AS column_name FROM ({COLUMN_NAME_MAP})
+WHERE clean_name IN ('customer_name', 'customer_mobile_phone', 'address', 'latitude', 'longitude', 'website',
+                     'email', 'first_name', 'mobile_phone')"""
