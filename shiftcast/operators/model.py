@@ -27,6 +27,12 @@ class ForestSettings:
     classic regression forest does; Spark's default would sample a third.
     ``max_bins`` bounds the candidate split points per input: place ids are a
     plain number, so with more places than bins neighbouring ids share a bin.
+
+    Hourly counts are small integers with much noise, and the calendar inputs
+    (month, ISO week) take values in the forecast period that training never
+    saw.  Leaves of at least ``min_instances`` rows and trees grown on half
+    the rows (``subsampling_rate``) keep the forest from memorizing that
+    noise, so it generalizes past the training period.
     """
 
     num_trees: int = 100
@@ -34,7 +40,8 @@ class ForestSettings:
     seed: int = 42
     max_bins: int = 256
     feature_subset: str = "all"
-    subsampling_rate: float = 1.0
+    subsampling_rate: float = 0.5
+    min_instances: int = 10
     # Memory for split statistics per pass: more nodes per pass means fewer
     # passes over the data for deep trees.
     max_memory_mb: int = 2048
@@ -61,6 +68,7 @@ def forest_pipeline(settings: ForestSettings = DEFAULT_FOREST) -> Pipeline:
         subsamplingRate=settings.subsampling_rate,
         bootstrap=True,
         maxMemoryInMB=settings.max_memory_mb,
+        minInstancesPerNode=settings.min_instances,
         cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
