@@ -261,8 +261,11 @@ def keep_latest(df: DataFrame, key: str = "id", version: str = "updated") -> Dat
     names = [f"k{i}" for i in range(len(parts))]
     payload = [F.col(f"`{c}`").alias(f"v{i}") for i, c in enumerate(df.columns)]
     best = F.min(F.struct(*[p.alias(n) for p, n in zip(parts, names)], *payload)).alias("_best")
-    return df.groupBy(F.col(f"`{key}`").alias("_key")).agg(best).select(
-        *[F.col(f"_best.v{i}").alias(c) for i, c in enumerate(df.columns)]
+    # The key comes from the grouping column itself, so the result stays known
+    # to be hash-partitioned by it and a later join or aggregate on the key
+    # needs no second shuffle.
+    return df.groupBy(F.col(f"`{key}`").alias(key)).agg(best).select(
+        *[F.col(f"`{key}`") if c == key else F.col(f"_best.v{i}").alias(c) for i, c in enumerate(df.columns)]
     )
 
 

@@ -6,38 +6,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcast.functions.text import strip_unicode
+from shiftcast.session import ensure_checkpoint_dir
 
 
 def most_ordered_items(order_places: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` items of each place by units sold.
 
     ``order_places`` holds the counted orders (``id``, ``place_id``); ``lines`` the
-    raw order lines.  Exact copies of lines collapse; lines with null or
-    non-positive quantity are ignored.  Items rank by units, then distinct
-    orders (both descending), then the lower item id.  The name is the item's
-    most frequent trimmed name over those lines, ties to the smallest.
+    raw order lines, where rows with the same line id are exact copies.  Copies
+    count once; lines with null or non-positive quantity are ignored.  Items
+    rank by units, then distinct orders (both descending), then the lower item
+    id.  The name is the item's most frequent trimmed name over those lines,
+    ties to the smallest.
 
-    Units and orders come from a per (place, item, order) aggregate that is
-    reduced again per (place, item); both reduce map-side, so the handful of
-    items sold everywhere do not concentrate in one task.  The top-k window
-    then runs per place over one row per item.
+    Copies share their order, so after the join (one shuffle on order id) they
+    are dropped within the join's partitions.  One aggregate per (place, item,
+    order, name) then feeds both the unit counts and the name counts; it is
+    checkpointed so the join runs once.  Both reduce map-side, so the handful of items sold
+    everywhere do not concentrate in one task; the top-k window runs per place
+    over one row per item.
     """
-    kept = (
-        lines.dropDuplicates()
-        .where(F.col("quantity") > 0)
-        .select("order_id", "item_id", "quantity", "item_name")
+    kept = lines.where((F.col("quantity") > 0) & F.col("item_id").isNotNull()).select(
+        "id", "order_id", "item_id", "quantity", strip_unicode(F.col("item_name")).alias("item_name")
     )
-    placed = kept.join(
-        order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id", "inner"
+    placed = kept.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id", "inner")
+    unique_lines = placed.dropDuplicates(["order_id", "id"])
+    per_name = unique_lines.groupBy("place_id", "item_id", "order_id", "item_name").agg(
+        F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_lines")
     )
-    per_order = placed.groupBy("place_id", "item_id", "order_id").agg(F.sum("quantity").alias("_units"))
+    # Both the unit and the name counts read this table; writing it once to the
+    # shared checkpoint folder is cheaper than joining lines to orders twice.
+    ensure_checkpoint_dir(per_name.sparkSession)
+    per_name = per_name.checkpoint(eager=True)
+    per_order = per_name.groupBy("place_id", "item_id", "order_id").agg(F.sum("_units").alias("_units"))
     per_item = per_order.groupBy("place_id", "item_id").agg(
         F.sum("_units").cast("long").alias("units"), F.count(F.lit(1)).alias("orders")
     )
     names = (
-        placed.select("item_id", strip_unicode(F.col("item_name")).alias("item_name"))
-        .groupBy("item_id", "item_name")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        per_name.groupBy("item_id", "item_name")
+        .agg(F.sum("_lines").alias("_n"))
         .groupBy("item_id")
         .agg(F.min(F.struct(-F.col("_n"), F.col("item_name"))).alias("_best"))
         .select("item_id", F.col("_best.item_name").alias("item_name"))
