@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftcast.operators import adjustments as J
 from shiftcast.plans import inputs
 from shiftcast.plans.alert_jobs import alert_feed
+from shiftcast.session import work_path
+from shiftcast.sources.sinks import export_daily, export_schedule, write_tables
 from shiftcast.sources.tables import read_table
 
 
@@ -38,3 +40,19 @@ def adjusted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjustment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.adjustment_impact(inputs.replay_schedule(spark, data_dir), adjustment_ledger(spark, data_dir))
+
+
+def schedule_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The adjusted plan (ledger applied) as the exported CSV with display headers."""
+    out_dir = out_dir or work_path(spark, "exports")
+    export = export_schedule(overlay_adjustments(spark, data_dir))
+    write_tables({"schedule": export}, out_dir, fmt="csv")
+    return export
+
+
+def daily_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per day totals and staff range of the adjusted plan, as exported beside it."""
+    out_dir = out_dir or work_path(spark, "exports")
+    export = export_daily(overlay_adjustments(spark, data_dir))
+    write_tables({"daily_summary": export}, out_dir, fmt="csv")
+    return export
