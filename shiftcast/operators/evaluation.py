@@ -61,34 +61,25 @@ def residual_histogram(scored: DataFrame, bins: int = 50, residual: str = "resid
     bin also holds the maximum.  Every bin gets a row, empty ones with count 0."""
     spark = scored.sparkSession
     r = F.col(residual).cast("double")
-    bounds = scored.agg(F.min(r).alias("_min"), F.max(r).alias("_max")).select(
-        F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
-        F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
-    ).select("_lo", "_hi", ((F.col("_hi") - F.col("_lo")) / bins).alias("_w"))
-    lo, w = F.col("_lo"), F.col("_w")
+    low, high = scored.agg(F.min(r), F.max(r)).first()
+    if low is None:
+        return spark.createDataFrame([], "bin INT, lower DOUBLE, upper DOUBLE, count BIGINT")
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    lo, w = F.lit(float(low)), F.lit((float(high) - float(low)) / bins)
     # First guess by division, then corrected against the bin edges themselves so
     # that a value equal to an edge always opens the bin that starts there.
     guess = F.floor((r - lo) / w).cast("int")
     guess = F.least(F.greatest(guess, F.lit(0)), F.lit(bins - 1))
     down = F.when((guess > 0) & (r < lo + guess * w), guess - 1).otherwise(guess)
     idx = F.when((down < bins - 1) & (r >= lo + (down + 1) * w), down + 1).otherwise(down)
-    # ``bounds`` is one row.
-    counts = (
-        scored.where(r.isNotNull())
-        .crossJoin(F.broadcast(bounds))
-        .groupBy(idx.alias("bin"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    return (
-        grid.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (lo + F.col("bin") * w).alias("lower"),
-            (lo + (F.col("bin") + 1) * w).alias("upper"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        )
-        .where(F.col("lower").isNotNull())
+    counts = scored.where(r.isNotNull()).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, "bin", "left").select(
+        "bin",
+        (lo + F.col("bin") * w).alias("lower"),
+        (lo + (F.col("bin") + 1) * w).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
 
@@ -103,6 +94,11 @@ def place_forecast_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+EVALUATION_REPORT_SCHEMA = (
+    "train_rows BIGINT, test_rows BIGINT, train_start DATE, train_end DATE, test_start DATE, test_end DATE, "
+    "n_trees INT, max_depth INT, n_features INT, mae DOUBLE, rmse DOUBLE, r2 DOUBLE, "
+    "residual_mean DOUBLE, residual_std DOUBLE, residual_min DOUBLE, residual_max DOUBLE"
+)
 EVALUATION_REPORT_COLUMNS = (
     "train_rows", "test_rows", "train_start", "train_end", "test_start", "test_end",
     "n_trees", "max_depth", "n_features",
@@ -111,7 +107,9 @@ EVALUATION_REPORT_COLUMNS = (
 
 
 def evaluation_report(split_summary_df: DataFrame, scored: DataFrame, n_trees: int, max_depth: int, n_features: int) -> DataFrame:
-    """One row: split sizes and periods, forest settings, accuracy and residuals."""
+    """One row: split sizes and periods, forest settings, accuracy and residuals.
+
+    Each part is a one-row aggregate; the row is assembled on the driver."""
     s = split_summary_df
     sides = s.agg(
         F.max(F.when(F.col("split") == "train", F.col("rows"))).alias("train_rows"),
@@ -121,24 +119,14 @@ def evaluation_report(split_summary_df: DataFrame, scored: DataFrame, n_trees: i
         F.max(F.when(F.col("split") == "test", F.col("first_date"))).alias("test_start"),
         F.max(F.when(F.col("split") == "test", F.col("last_date"))).alias("test_end"),
     )
-    metrics = regression_metrics(scored).select("mae", "rmse", "r2")
-    resid = residual_stats(scored).select(
-        F.col("mean").alias("residual_mean"),
-        F.col("std").alias("residual_std"),
-        F.col("min").alias("residual_min"),
-        F.col("max").alias("residual_max"),
-    )
-    # Each input is a single row.
-    return (
-        sides.crossJoin(metrics)
-        .crossJoin(resid)
-        .select(
-            F.coalesce("train_rows", F.lit(0)).cast("long").alias("train_rows"),
-            F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
-            "train_start", "train_end", "test_start", "test_end",
-            F.lit(n_trees).cast("int").alias("n_trees"),
-            F.lit(max_depth).cast("int").alias("max_depth"),
-            F.lit(n_features).cast("int").alias("n_features"),
-            "mae", "rmse", "r2", "residual_mean", "residual_std", "residual_min", "residual_max",
-        )
+    metrics = regression_metrics(scored).select("mae", "rmse", "r2").first()
+    resid = residual_stats(scored).first()
+    side = sides.first()
+    row = (
+        int(side["train_rows"] or 0), int(side["test_rows"] or 0),
+        side["train_start"], side["train_end"], side["test_start"], side["test_end"],
+        n_trees, max_depth, n_features,
+        metrics["mae"], metrics["rmse"], metrics["r2"],
+        resid["mean"], resid["std"], resid["min"], resid["max"],
     )
+    return s.sparkSession.createDataFrame([row], EVALUATION_REPORT_SCHEMA)

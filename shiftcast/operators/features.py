@@ -76,11 +76,9 @@ def chronological_split(demand: DataFrame, test_size: float = 0.2) -> DataFrame:
 
 def split_summary(split_df: DataFrame) -> DataFrame:
     """Rows, share, first and last date on each side of the split."""
-    total = split_df.agg(F.count(F.lit(1)).alias("_all"))
     sides = split_df.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    # ``total`` is a single row.
-    return sides.crossJoin(F.broadcast(total)).select(
-        "split", "rows", (F.col("rows") / F.col("_all")).alias("share"), "first_date", "last_date"
-    )
+    # The window spans the two side rows only.
+    total = F.sum("rows").over(Window.partitionBy())
+    return sides.select("split", "rows", (F.col("rows") / total).alias("share"), "first_date", "last_date")

@@ -33,28 +33,28 @@ def last_demand_date(demand: DataFrame) -> dt.date | None:
     return demand.agg(F.max("date")).first()[0]
 
 
-def slot_grid(spark, start: dt.date, days: int = 7) -> DataFrame:
-    """``days`` x 18 rows of (date, hour) from ``start``; a fixed-size table."""
-    if days < 1:
-        raise ValueError("days must be at least 1")
-    lo, hi = PLANNED_HOURS
-    offsets = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
-    hours = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("hour"))
-    return offsets.crossJoin(hours)
-
-
 def forecast_grid(demand: DataFrame, start: dt.date | None = None, days: int = 7, places: DataFrame | None = None) -> DataFrame:
     """Every place (of ``places``, else of ``demand``) x ``days`` days x hours 6-23,
     with the model inputs.  The default start is the day after the latest demand
-    date over all places."""
+    date over all places.
+
+    Each place row expands into its slots with ``explode(sequence(...))``, a
+    narrow step: no join, no broadcast, and the output is spread like the
+    place list.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
     if start is None:
         last = last_demand_date(demand)
         if last is None:
             return _empty_grid(demand.sparkSession)
         start = last + dt.timedelta(days=1)
+    lo, hi = PLANNED_HOURS
     ids = (places if places is not None else demand).select(F.col("place_id").cast("long")).distinct()
-    # The slot table has days x 18 rows whatever the data size.
-    grid = ids.crossJoin(F.broadcast(slot_grid(demand.sparkSession, start, days)))
+    dates = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
+    grid = ids.select("place_id", F.explode(dates).alias("date")).select(
+        "place_id", "date", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("hour")
+    )
     return with_calendar_features(grid).select(*GRID_COLUMNS)
 
 

@@ -28,7 +28,7 @@ def _misra_gries(counters: dict, key, weight: int, capacity: int) -> None:
 
 
 def heavy_hitter_summaries(weights: DataFrame, key: str, weight: str, capacity: int) -> DataFrame:
-    """One Misra-Gries summary per partition: (key, count) rows plus one total row.
+    """One Misra-Gries summary per partition: (key, count) rows.
 
     Each task keeps at most ``capacity`` counters whatever its input size.
     Batches are pre-summed by key with pandas before the counters see them.
@@ -36,19 +36,17 @@ def heavy_hitter_summaries(weights: DataFrame, key: str, weight: str, capacity:
 
     def summarize(batches):
         counters: dict = {}
-        total = 0
         for pdf in batches:
             pdf = pdf[pdf[key].notna()]
             sums = pdf.groupby(key, sort=False)[weight].sum()
             for k, w in sums.items():
                 w = int(w)
                 if w > 0:
-                    total += w
                     _misra_gries(counters, int(k), w, capacity)
-        rows = [(k, int(v), False) for k, v in counters.items()] + [(None, total, True)]
-        yield pd.DataFrame(rows, columns=["key", "count", "is_total"]).astype({"count": "int64"})
+        rows = [(k, int(v)) for k, v in counters.items()]
+        yield pd.DataFrame(rows, columns=["key", "count"]).astype({"key": "int64", "count": "int64"})
 
-    return weights.select(key, weight).mapInPandas(summarize, "key BIGINT, count BIGINT, is_total BOOLEAN")
+    return weights.select(key, weight).mapInPandas(summarize, "key BIGINT, count BIGINT")
 
 
 def approx_heavy_hitters(weights: DataFrame, key: str, weight: str, share: float = 0.01, error: float = 0.0025) -> DataFrame:
@@ -60,15 +58,10 @@ def approx_heavy_hitters(weights: DataFrame, key: str, weight: str, share: float
     and none below share - 2 x error.
     """
     capacity = int(math.ceil(1.0 / error))
-    parts = heavy_hitter_summaries(weights, key, weight, capacity)
-    merged = parts.groupBy("is_total", "key").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("is_total")).select(F.col("count").alias("_total"))
-    counts = merged.where(~F.col("is_total"))
-    # ``total`` is a single row.
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("count") >= F.lit(share - error) * F.col("_total"))
-        .select(F.col("key").alias(key), F.col("count").cast("long").alias("est_orders"))
+    total = weights.where(F.col(weight) > 0).agg(F.sum(weight)).first()[0] or 0
+    merged = heavy_hitter_summaries(weights, key, weight, capacity).groupBy("key").agg(F.sum("count").alias("count"))
+    return merged.where(F.col("count") >= F.lit((share - error) * total)).select(
+        F.col("key").alias(key), F.col("count").cast("long").alias("est_orders")
     )
 
 
