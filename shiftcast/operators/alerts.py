@@ -236,3 +236,40 @@ def alert_summary(schedule: DataFrame, alerts: DataFrame) -> DataFrame:
         (F.col("total_orders") / F.col("_days")).cast("long").alias("avg_daily_orders"),
         "peak_staff", "labour_hours",
     )
+
+
+def with_alert_text(alerts: DataFrame) -> DataFrame:
+    """Add planner-facing text to alert rows: title, description, message, the
+    risk of ignoring the alert and, where it has one, the cost impact."""
+    t = F.col("type")
+    day = F.concat_ws(" ", F.col("day_name"), F.date_format("date", "yyyy-MM-dd"))
+    title = (
+        F.when(t == "demand_spike", F.format_string("Demand spike at %d:00", F.col("hour")))
+        .when(t == "low_demand", F.format_string("Quiet hour at %d:00", F.col("hour")))
+        .when(t == "weekend_rush", F.lit("Busy weekend day"))
+        .when(t == "lunch_rush", F.lit("Lunch rush"))
+        .when(t == "dinner_rush", F.lit("Dinner rush"))
+    )
+    description = (
+        F.when(t == "demand_spike", F.format_string("%d orders forecast against a daily hourly mean of %d", F.col("predicted_metric"), F.col("current_metric")))
+        .when(t == "low_demand", F.format_string("Only %d orders forecast; %d staff are scheduled", F.col("predicted_metric"), F.col("current_metric")))
+        .when(t == "weekend_rush", F.format_string("%d orders forecast for the day", F.col("predicted_metric")))
+        .otherwise(F.format_string("Peak of %d orders against a daily hourly mean of %d", F.col("predicted_metric"), F.col("current_metric")))
+    )
+    message = (
+        F.when(t == "demand_spike", F.format_string("Add %d staff for this hour (%d in total)", F.col("additional_staff"), F.col("staff_needed")))
+        .when(t == "low_demand", F.format_string("Release %d staff for this hour", F.col("reduction")))
+        .otherwise(F.format_string("Plan for up to %d staff", F.col("staff_needed")))
+    )
+    risk = (
+        F.when(t == "low_demand", F.lit("Idle staff cost without matching orders"))
+        .otherwise(F.lit("Longer waits and lost orders if understaffed"))
+    )
+    cost = (
+        F.when(t == "demand_spike", F.format_string("Extra cost %d", F.col("cost")))
+        .when(t == "low_demand", F.format_string("Saving %d", F.col("cost")))
+    )
+    return alerts.withColumns(
+        {"title": title, "description": F.concat_ws(" - ", day, description), "message": message,
+         "risk_if_ignored": risk, "cost_impact": cost}
+    )

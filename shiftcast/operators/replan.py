@@ -162,3 +162,18 @@ def replan_summary(schedule: DataFrame, requests: DataFrame, cost_per_staff_hour
         (extra * cost_per_staff_hour).cast("long").alias("cost"),
         F.col("new_peak_orders").cast("long").alias("new_peak_orders"),
     )
+
+
+def with_replan_advice(summary: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add the advice line of a re-plan: the call-off count to cover, or the new
+    peak forecast to staff for, with the extra cost.  The advice quotes the
+    request (a call-off of 3 says 3 even where the cap allows fewer)."""
+    reqs = requests.select("scenario_id", F.coalesce(F.col("num_calloffs"), F.lit(0)).alias("_calloffs"))
+    advice = F.when(
+        F.col("disruption_type") == "call_off",
+        F.format_string("Cover %d absent staff in the %s period; extra cost %d", F.col("_calloffs"), F.col("affected_shift"), F.col("cost")),
+    ).otherwise(
+        F.format_string("Staff for a peak of %d orders in the %s period; extra cost %d",
+                        F.coalesce(F.col("new_peak_orders"), F.lit(0)), F.col("affected_shift"), F.col("cost"))
+    )
+    return summary.join(reqs, "scenario_id", "left").withColumn("advice", advice).drop("_calloffs")

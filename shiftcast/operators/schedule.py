@@ -97,6 +97,22 @@ def build_schedule(forecast: DataFrame, policy: StaffingPolicy = DEFAULT_POLICY)
     return label_shifts(staff_needed(forecast, policy)).select(*SCHEDULE_COLUMNS)
 
 
+def plan_schedule(
+    model,
+    demand: DataFrame,
+    policy: StaffingPolicy = DEFAULT_POLICY,
+    start: dt.date | None = None,
+    days: int = 7,
+    places: DataFrame | None = None,
+) -> DataFrame:
+    """Grid, forecast, staff and labels end to end: the hourly schedule of the
+    ``days`` after ``start`` (default: after the last demand date) for every
+    place of ``places`` (default: every place with demand)."""
+    from shiftcast.operators.model import predict_demand
+
+    return build_schedule(predict_demand(model, forecast_grid(demand, start, days, places)), policy)
+
+
 def schedule_timeline(schedule: DataFrame) -> DataFrame:
     """Each slot's zone-free start timestamp and a short label such as 'Sat 6:00'."""
     label = F.format_string("%s %d:00", day_abbrev("date"), F.col("hour"))

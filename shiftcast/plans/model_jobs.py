@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftcast.operators import evaluation as E
 from shiftcast.operators import features as Fe
@@ -79,6 +78,3 @@ def train_evaluate_demand_model(spark: SparkSession, data_dir: str, out_dir: str
     report.coalesce(1).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path).select(*E.EVALUATION_REPORT_COLUMNS)
 
-
-def train_side_orders_max(spark: SparkSession, data_dir: str) -> int:
-    return inputs.split(spark, data_dir).where("split = 'train'").agg(F.max("orders")).first()[0]

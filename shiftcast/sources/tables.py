@@ -104,3 +104,16 @@ def load_catalog(
     if not tables:
         raise FileNotFoundError(f"none of the tables {list(names)} could be read from {data_dir}")
     return tables
+
+
+DEMAND_TABLE_SCHEMA = "place_id BIGINT, date DATE, hour INT, weekday STRING, orders BIGINT"
+
+
+def read_hourly_demand(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a written hourly demand table (Parquet partitioned by date, or a
+    headed CSV) with its declared types; ``date`` is parsed as a date."""
+    if fmt == "csv":
+        df = spark.read.options(header=True).schema(DEMAND_TABLE_SCHEMA).csv(path)
+    else:
+        df = spark.read.schema(DEMAND_TABLE_SCHEMA).parquet(path)
+    return df.select("place_id", "date", "hour", "weekday", "orders")
