@@ -19,19 +19,21 @@ def most_ordered_items(order_places: DataFrame, lines: DataFrame, k: int = 10) -
     id.  The name is the item's most frequent trimmed name over those lines,
     ties to the smallest.
 
-    Copies share their order, so after the join (one shuffle on order id) they
-    are dropped within the join's partitions.  One aggregate per (place, item,
-    order, name) then feeds both the unit counts and the name counts; it is
-    checkpointed so the join runs once.  Both reduce map-side, so the handful of items sold
+    Copies are dropped by line id with a partial aggregate before the join, so a
+    group of copies is reduced where it is read.  One aggregate per (place,
+    item, order, name) then feeds both the unit counts and the name counts; it
+    is checkpointed so the join runs once.  Both reduce map-side, so the handful of items sold
     everywhere do not concentrate in one task; the top-k window runs per place
     over one row per item.
     """
     kept = lines.where((F.col("quantity") > 0) & F.col("item_id").isNotNull()).select(
         "id", "order_id", "item_id", "quantity", strip_unicode(F.col("item_name")).alias("item_name")
     )
-    placed = kept.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id", "inner")
-    unique_lines = placed.dropDuplicates(["order_id", "id"])
-    per_name = unique_lines.groupBy("place_id", "item_id", "order_id", "item_name").agg(
+    # Copies collapse before the join, map-side first, so a line copied a huge
+    # number of times never reaches one task whole.
+    unique_lines = kept.dropDuplicates(["id"])
+    placed = unique_lines.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id", "inner")
+    per_name = placed.groupBy("place_id", "item_id", "order_id", "item_name").agg(
         F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_lines")
     )
     # Both the unit and the name counts read this table; writing it once to the

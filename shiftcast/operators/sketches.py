@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftcast.session import ensure_checkpoint_dir
+
 
 def _misra_gries(counters: dict, key, weight: int, capacity: int) -> None:
     """Weighted Misra-Gries update: at most ``capacity`` counters, each an
@@ -28,7 +30,8 @@ def _misra_gries(counters: dict, key, weight: int, capacity: int) -> None:
 
 
 def heavy_hitter_summaries(weights: DataFrame, key: str, weight: str, capacity: int) -> DataFrame:
-    """One Misra-Gries summary per partition: (key, count) rows.
+    """One Misra-Gries summary per partition: (key, count) rows plus the
+    partition's total weight as a row with a null key.
 
     Each task keeps at most ``capacity`` counters whatever its input size.
     Batches are pre-summed by key with pandas before the counters see them.
@@ -36,17 +39,19 @@ def heavy_hitter_summaries(weights: DataFrame, key: str, weight: str, capacity:
 
     def summarize(batches):
         counters: dict = {}
+        total = 0
         for pdf in batches:
             pdf = pdf[pdf[key].notna()]
             sums = pdf.groupby(key, sort=False)[weight].sum()
             for k, w in sums.items():
                 w = int(w)
                 if w > 0:
+                    total += w
                     _misra_gries(counters, int(k), w, capacity)
-        rows = [(k, int(v)) for k, v in counters.items()]
-        yield pd.DataFrame(rows, columns=["key", "count"]).astype({"key": "int64", "count": "int64"})
+        rows = [(k, int(v), False) for k, v in counters.items()] + [(None, total, True)]
+        yield pd.DataFrame(rows, columns=["key", "count", "is_total"]).astype({"count": "int64"})
 
-    return weights.select(key, weight).mapInPandas(summarize, "key BIGINT, count BIGINT")
+    return weights.select(key, weight).mapInPandas(summarize, "key BIGINT, count BIGINT, is_total BOOLEAN")
 
 
 def approx_heavy_hitters(weights: DataFrame, key: str, weight: str, share: float = 0.01, error: float = 0.0025) -> DataFrame:
@@ -58,9 +63,17 @@ def approx_heavy_hitters(weights: DataFrame, key: str, weight: str, share: float
     and none below share - 2 x error.
     """
     capacity = int(math.ceil(1.0 / error))
-    total = weights.where(F.col(weight) > 0).agg(F.sum(weight)).first()[0] or 0
-    merged = heavy_hitter_summaries(weights, key, weight, capacity).groupBy("key").agg(F.sum("count").alias("count"))
-    return merged.where(F.col("count") >= F.lit((share - error) * total)).select(
+    # The merged summaries hold at most partitions x capacity rows; they are
+    # checkpointed so the data is read once for both the total and the counts.
+    ensure_checkpoint_dir(weights.sparkSession)
+    merged = (
+        heavy_hitter_summaries(weights, key, weight, capacity)
+        .groupBy("is_total", "key")
+        .agg(F.sum("count").alias("count"))
+        .checkpoint(eager=True)
+    )
+    total = merged.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
+    return merged.where(~F.col("is_total") & (F.col("count") >= F.lit((share - error) * total))).select(
         F.col("key").alias(key), F.col("count").cast("long").alias("est_orders")
     )
 

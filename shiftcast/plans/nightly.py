@@ -14,18 +14,21 @@ from shiftcast.operators import rollups as R
 from shiftcast.operators import schedule as S
 from shiftcast.operators.features import demand_features
 from shiftcast.session import ensure_checkpoint_dir, work_path
-from shiftcast.sources.tables import load_catalog, read_table
+from shiftcast.sources.tables import load_catalog
 from shiftcast.streaming.order_state import OrderStateStore
 
-NIGHTLY_TABLES = ("fct_orders", "fct_order_items", "dim_places", "dim_users", "dim_campaigns", "fct_bonus_codes")
+# Tables cleaned in full each night.  Orders are not among them: their cleaned
+# current state is kept incrementally by the order state store.
+NIGHTLY_TABLES = ("fct_order_items", "dim_places", "dim_users", "dim_campaigns", "fct_bonus_codes")
 
 
 def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One nightly run over the raw folder; returns one row per table written.
 
-    1. Clean the raw catalog and write the cleaned tables and their audit.
-    2. Merge orders that arrived since the last run into the order state and
-       the hourly demand table (see :class:`OrderStateStore`).
+    1. Clean the other raw tables and write them with their audit.
+    2. Merge orders that arrived since the last run into the cleaned order
+       state and the hourly demand table (see :class:`OrderStateStore`); only
+       the id blocks and dates they touch are rewritten.
     3. Refit the shared forest on all demand and save it.
     4. Forecast and staff next week for every place; write the schedule.
     5. Write the daily summary and the ranked alert feed.
@@ -35,18 +38,20 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     written: list[tuple[str, str]] = []
 
     tables = load_catalog(spark, data_dir, NIGHTLY_TABLES)
+    # Fails early, before any table is written, if the orders cannot be read.
+    orders = load_catalog(spark, data_dir, ("fct_orders",))["fct_orders"]
     audit = catalog.per_table(lambda n, df: catalog.clean_and_write(spark, n, df, os.path.join(out_dir, "cleaned", n)), tables)
     audit_path = os.path.join(out_dir, "cleaned", "_audit")
     spark.createDataFrame(audit, catalog.AUDIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(audit_path)
     written += [(f"cleaned/{n}", os.path.join(out_dir, "cleaned", n)) for n in tables] + [("cleaned/_audit", audit_path)]
 
     store = OrderStateStore(spark, os.path.join(out_dir, "order_state"))
-    orders = read_table(spark, data_dir, "fct_orders")
     newest = orders.agg(F.max("received_at")).first()[0]
     if newest is not None:
         store.run_incremental(orders, newest)
-    # The store's demand table is the published demand table: no second copy.
+    # The store's tables are the published order state and demand: no second copy.
     demand = store.demand()
+    written.append(("current_orders", os.path.join(store.root, "state")))
     written.append(("hourly_demand", os.path.join(store.root, "demand")))
 
     fitted = M.fit_demand_model(demand_features(demand))
@@ -66,7 +71,7 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     A.alert_feed(A.daily_profile(schedule)).write.mode("overwrite").parquet(alerts_path)
     written.append(("alert_feed", alerts_path))
 
-    counts = {"hourly_demand": demand.count()}
+    counts = {"hourly_demand": demand.count(), "current_orders": store.state().count()}
     rows = [(name, path, counts[name] if name in counts else spark.read.parquet(path).count()) for name, path in written]
     rows.append(("model", model_path, len(M.forest_of(fitted).trees)))
     return spark.createDataFrame(rows, "output STRING, path STRING, rows BIGINT")
