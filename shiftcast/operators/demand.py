@@ -29,6 +29,9 @@ def current_orders(raw_orders: DataFrame, wanted: list[str] | None = None) -> Da
     """
     named = normalize_columns(raw_orders)
     named = named.drop(*sensitive_columns(named))
+    missing = [c for c in (wanted or []) if c not in named.columns]
+    if missing:
+        raise ValueError(f"orders lack required columns {missing}")
     if wanted is not None:
         named = named.select(*columns_deciding(named.columns, wanted))
     return finish_table(clean_values(named))

@@ -76,3 +76,11 @@ def test_split_of_one_row_is_all_test(spark):
     demand = spark.createDataFrame([(1, dt.date(2024, 1, 1), 9, "x", 1)], "place_id BIGINT, date DATE, hour INT, weekday STRING, orders BIGINT")
     assert [r["split"] for r in chronological_split(demand).collect()] == ["test"]
     assert chronological_split(demand.where(F.lit(False))).count() == 0
+
+
+def test_demand_needs_place_and_time_columns(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 2)], "id BIGINT, updated BIGINT")
+    with pytest.raises(ValueError, match="place_id"):
+        hourly_demand_from_raw(df)
