@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftcast.functions.epoch import EPOCH_MAX_SECONDS, epoch_ntz, epoch_to_utc, numeric_value
-from shiftcast.functions.text import clean_text
+from shiftcast.functions.text import NULL_TOKENS, strip_unicode
 
 # Column names treated as personal or sensitive data; removed by exact normalized name.
 SENSITIVE_COLUMNS = frozenset(
@@ -100,17 +100,30 @@ def drop_sensitive(df: DataFrame, extra=()) -> DataFrame:
 # ---------------------------------------------------------------- rule 3: text and NaN
 
 
+def _map_columns(df: DataFrame, pick, fn) -> DataFrame:
+    return df.select(
+        *[(fn(F.col(f"`{f.name}`")) if pick(f.dataType) else F.col(f"`{f.name}`")).alias(f.name) for f in df.schema.fields]
+    )
+
+
+def trim_strings(df: DataFrame) -> DataFrame:
+    """Strip surrounding Unicode white space from every text column."""
+    return _map_columns(df, lambda t: isinstance(t, T.StringType), strip_unicode)
+
+
+def normalize_nulls(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+    """Turn text equal to a null token (case-sensitive) into null."""
+    return _map_columns(df, lambda t: isinstance(t, T.StringType), lambda c: F.when(~c.isin(*tokens), c))
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Turn floating-point NaN into null."""
+    return _map_columns(df, lambda t: isinstance(t, (T.DoubleType, T.FloatType)), lambda c: F.when(~F.isnan(c), c))
+
+
 def clean_values(df: DataFrame) -> DataFrame:
-    """Trim text and null its tokens; turn floating NaN into null."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.StringType):
-            c = clean_text(c)
-        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(~F.isnan(c), c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    """Rule 3 in one projection: trim text, null its tokens, NaN to null."""
+    return nan_to_null(normalize_nulls(trim_strings(df)))
 
 
 # ---------------------------------------------------------------- rule 4: epoch columns

@@ -105,3 +105,10 @@ def test_clean_table_collapses_rows_differing_in_dropped_or_padded_columns(spark
     assert len(rows) == 2
     assert rows[0]["status"] == "ok" and rows[0]["created"] == dt.datetime(2021, 3, 5, 16, 6, 22)
     assert rows[1]["status"] is None
+
+
+def test_rule_three_steps_compose(spark):
+    df = spark.createDataFrame([(" NULL ", float("nan")), ("\\tok", 1.0)], "s STRING, x DOUBLE")
+    assert [r[0] for r in C.trim_strings(df).collect()] == ["NULL", "\\tok"]
+    assert [r[0] for r in C.normalize_nulls(C.trim_strings(df)).collect()] == [None, "\\tok"]
+    assert [r[1] for r in C.nan_to_null(df).collect()] == [None, 1.0]
