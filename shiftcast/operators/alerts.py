@@ -7,6 +7,7 @@ five rules are evaluated in one pass over the profile.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,8 +165,20 @@ def dinner_rule() -> tuple[Column, Column]:
     return fires, alert
 
 
+_RULES: dict = {}
+
+
 def _rules(policy: StaffingPolicy, low_basis: str):
-    return [spike_rule(policy), low_demand_rule(policy, low_basis), weekend_rule(), lunch_rule(), dinner_rule()]
+    """The five rules as (condition, alert) columns.
+
+    Column expressions are plain descriptions, independent of any DataFrame,
+    so they are built once per Spark context and reused: assembling them
+    takes hundreds of calls into the JVM.
+    """
+    key = (id(SparkContext._active_spark_context), policy, low_basis)
+    if key not in _RULES:
+        _RULES[key] = [spike_rule(policy), low_demand_rule(policy, low_basis), weekend_rule(), lunch_rule(), dinner_rule()]
+    return _RULES[key]
 
 
 def _fire(profile: DataFrame, rules) -> DataFrame:
@@ -175,23 +188,23 @@ def _fire(profile: DataFrame, rules) -> DataFrame:
 
 
 def spike_alerts(profile: DataFrame, policy: StaffingPolicy = DEFAULT_POLICY) -> DataFrame:
-    return _fire(profile, [spike_rule(policy)])
+    return _fire(profile, _rules(policy, "scheduled")[0:1])
 
 
 def low_demand_alerts(profile: DataFrame, policy: StaffingPolicy = DEFAULT_POLICY, basis: str = "required") -> DataFrame:
-    return _fire(profile, [low_demand_rule(policy, basis)])
+    return _fire(profile, _rules(policy, basis)[1:2])
 
 
 def weekend_alerts(profile: DataFrame) -> DataFrame:
-    return _fire(profile, [weekend_rule()])
+    return _fire(profile, _rules(DEFAULT_POLICY, "scheduled")[2:3])
 
 
 def lunch_alerts(profile: DataFrame) -> DataFrame:
-    return _fire(profile, [lunch_rule()])
+    return _fire(profile, _rules(DEFAULT_POLICY, "scheduled")[3:4])
 
 
 def dinner_alerts(profile: DataFrame) -> DataFrame:
-    return _fire(profile, [dinner_rule()])
+    return _fire(profile, _rules(DEFAULT_POLICY, "scheduled")[4:5])
 
 
 def _rank_of(values, c: Column) -> Column:
