@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +41,22 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = load_catalog(spark, data_dir, NIGHTLY_TABLES)
     # Fails early, before any table is written, if the orders cannot be read.
     orders = load_catalog(spark, data_dir, ("fct_orders",))["fct_orders"]
-    audit = catalog.per_table(lambda n, df: catalog.clean_and_write(spark, n, df, os.path.join(out_dir, "cleaned", n)), tables)
-    audit_path = os.path.join(out_dir, "cleaned", "_audit")
-    spark.createDataFrame(audit, catalog.AUDIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(audit_path)
-    written += [(f"cleaned/{n}", os.path.join(out_dir, "cleaned", n)) for n in tables] + [("cleaned/_audit", audit_path)]
 
-    store = OrderStateStore(spark, os.path.join(out_dir, "order_state"))
-    newest = orders.agg(F.max("received_at")).first()[0]
-    if newest is not None:
-        store.run_incremental(orders, newest)
+    def clean_catalog() -> list[tuple[str, str]]:
+        audit = catalog.per_table(lambda n, df: catalog.clean_and_write(spark, n, df, os.path.join(out_dir, "cleaned", n)), tables)
+        audit_path = os.path.join(out_dir, "cleaned", "_audit")
+        spark.createDataFrame(audit, catalog.AUDIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(audit_path)
+        return [(f"cleaned/{n}", os.path.join(out_dir, "cleaned", n)) for n in tables] + [("cleaned/_audit", audit_path)]
+
+    # Cleaning the other tables and merging the new orders are independent, so
+    # their Spark jobs share the cluster; the forecast waits for both.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        cleaning = pool.submit(clean_catalog)
+        store = OrderStateStore(spark, os.path.join(out_dir, "order_state"))
+        newest = orders.agg(F.max("received_at")).first()[0]
+        if newest is not None:
+            store.run_incremental(orders, newest)
+        written += cleaning.result()
     # The store's tables are the published order state and demand: no second copy.
     demand = store.demand()
     written.append(("current_orders", os.path.join(store.root, "state")))
