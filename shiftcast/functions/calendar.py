@@ -78,17 +78,21 @@ def shift_rank(shift) -> Column:
 
 
 def with_calendar_features(df: DataFrame, date: str = "date", hour: str = "hour") -> DataFrame:
-    """Add the calendar parts and business flags the forecast model reads."""
-    d, h = F.col(date), F.col(hour)
+    """Add the calendar parts and business flags the forecast model reads.
+
+    Written as SQL expressions: one parse per column instead of a chain of
+    column-building calls.
+    """
+    d, h = f"`{date}`", f"`{hour}`"
     return df.withColumns(
         {
-            "day_of_week": day_of_week(d),
-            "day_of_month": F.dayofmonth(d).cast("int"),
-            "month": F.month(d).cast("int"),
-            "week_of_year": F.weekofyear(d).cast("int"),
-            "is_weekend": (F.weekday(d) >= 5).cast("int"),
-            "is_lunch": in_hours(h, LUNCH_HOURS).cast("int"),
-            "is_dinner": in_hours(h, DINNER_HOURS).cast("int"),
+            "day_of_week": F.expr(f"CAST(weekday({d}) AS INT)"),
+            "day_of_month": F.expr(f"CAST(dayofmonth({d}) AS INT)"),
+            "month": F.expr(f"CAST(month({d}) AS INT)"),
+            "week_of_year": F.expr(f"CAST(weekofyear({d}) AS INT)"),
+            "is_weekend": F.expr(f"CAST(weekday({d}) >= 5 AS INT)"),
+            "is_lunch": F.expr(f"CAST({h} BETWEEN {LUNCH_HOURS[0]} AND {LUNCH_HOURS[1]} AS INT)"),
+            "is_dinner": F.expr(f"CAST({h} BETWEEN {DINNER_HOURS[0]} AND {DINNER_HOURS[1]} AS INT)"),
         }
     )
 
