@@ -42,10 +42,11 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staffing_alerts_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the ranked alert feed of every place's schedule, replacing the previous run's."""
+    """Write the ranked alert feed of every place's schedule, with the text
+    planners read, replacing the previous run's; return the feed's rows."""
     out_path = out_path or work_path(spark, "alert_feed")
-    alert_feed(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    A.with_alert_text(alert_feed(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path).select(*A.ALERT_COLUMNS, "alert_rank")
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
