@@ -34,11 +34,12 @@ def replan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disruption_replanning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine invalid requests with their reason, write the changed slots and
-    the per-request summary, and return the summary."""
+    the per-request summary with its advice line, and return the summary."""
     out_dir = out_dir or work_path(spark, "replanning")
     schedule, requests = _args(spark, data_dir)
     P.invalid_requests(requests).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     P.replan_changes(schedule, requests).write.mode("overwrite").parquet(os.path.join(out_dir, "changes"))
     summary_path = os.path.join(out_dir, "summary")
-    P.replan_summary(schedule, requests).write.mode("overwrite").parquet(summary_path)
-    return spark.read.parquet(summary_path)
+    summary = P.replan_summary(schedule, requests)
+    P.with_replan_advice(summary, requests).write.mode("overwrite").parquet(summary_path)
+    return spark.read.parquet(summary_path).select(*summary.columns)
