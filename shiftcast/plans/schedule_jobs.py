@@ -14,6 +14,7 @@ from shiftcast.operators import schedule as S
 from shiftcast.plans import inputs
 from shiftcast.plans.model_jobs import train_evaluate_demand_model
 from shiftcast.session import work_path
+from shiftcast.sources.sinks import export_daily, export_schedule, write_tables
 
 
 def forecast_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def busiest_train_place(spark: SparkSession, data_dir: str):
 
 def weekly_staffing_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the earlier 80%, forecast and staff the busiest place's next week;
-    write the schedule, its daily summary and the evaluation report."""
+    write the schedule, its daily summary (tables and display CSVs) and the
+    evaluation report."""
     out_dir = out_dir or work_path(spark, "weekly_plan")
     place = busiest_train_place(spark, data_dir)
     demand = inputs.demand(spark, data_dir)
@@ -79,6 +81,7 @@ def weekly_staffing_plan(spark: SparkSession, data_dir: str, out_dir: str | None
     schedule.write.mode("overwrite").parquet(sched_path)
     written = spark.read.parquet(sched_path).select(*S.SCHEDULE_COLUMNS)
     R.daily_summary(written).write.mode("overwrite").parquet(os.path.join(out_dir, "daily_summary"))
+    write_tables({"schedule_csv": export_schedule(written, pad_hour=True), "daily_csv": export_daily(written)}, out_dir, fmt="csv")
     train_evaluate_demand_model(spark, data_dir, os.path.join(out_dir, "evaluation"))
     return written
 

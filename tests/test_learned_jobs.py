@@ -84,6 +84,9 @@ def test_weekly_staffing_plan(spark, sf_dir, split, tmp_path):
     hi = split.where("split = 'train'").agg(F.max("orders")).first()[0]
     assert plan.where((F.col("predicted_orders") < 0) | (F.col("predicted_orders") > hi)).count() == 0
     assert spark.read.parquet(str(tmp_path / "daily_summary")).count() == 7
+    csv = spark.read.option("header", True).csv(str(tmp_path / "schedule_csv"))
+    assert csv.columns == ["Place", "Date", "Day", "Hour", "Shift", "Predicted Orders", "Staff Needed"]
+    assert csv.count() == 126 and csv.where("Hour = '06:00'").count() == 7
 
 
 def test_forecast_all_places(spark, sf_dir):
