@@ -11,8 +11,8 @@ HISTORY = 512
 BYTES_PER_TOKEN = 4
 
 #: What may act as a control string of a chat template, as (opening bracket, rest).  A backslash between the two makes it plain text.
-CONTROL = r"(<|\[)(\\*)(?=/?s>|/?INST\]|/?<?/?SYS>>|\|[A-Za-z0-9_]+\|>)"
-ESCAPED = r"(<|\[)(\\*)\\(?=/?s>|/?INST\]|/?<?/?SYS>>|\|[A-Za-z0-9_]+\|>)"
+CONTROL = r"(<|\[)(\\*)(?=/?s>|/?INST\]|/?SYS>>|\|[A-Za-z0-9_]+\|>)"
+ESCAPED = r"(<|\[)(\\*)\\(?=/?s>|/?INST\]|/?SYS>>|\|[A-Za-z0-9_]+\|>)"
 
 
 def escaped(text) -> F.Column:
@@ -35,8 +35,8 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
 
     A leading system turn opens every window.  Running totals of the turns' tokens
     decide the rest: a window takes new turns while they fit, after up to ``history``
-    tokens of the turns just before them.  Only a turn that is too long by itself
-    makes a longer window.  A token is taken as four bytes of the formatted turn.
+    tokens of the turns just before them.  Only a turn that doesn't fit beside the
+    system turn makes a longer window.  A token is taken as four bytes of the formatted turn.
 
     Turns are ordered by ``turn``, those without a number last, then by role and text;
     repeated rows are turns of their own.  Null roles and texts count as empty, and
@@ -65,23 +65,31 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     ends = F.sort_array(F.collect_list(F.when(~F.col("opens"), F.struct("tokens_before", "size"))))
 
     def next_start(starts, turn):
-        room = F.lit(budget - history) - F.col("open_size")
-        full = turn["tokens_before"] + turn["size"] - F.element_at(starts, -1) > room
-        return F.when(full & (turn["tokens_before"] > F.element_at(starts, -1)), F.concat(starts, F.array(turn["tokens_before"]))).otherwise(starts)
+        room, last = F.lit(budget) - F.col("open_size"), F.element_at(starts, -1)["start"]
+        full = turn["tokens_before"] + turn["size"] - last > room - history
+        back = F.greatest(F.lit(0), F.least(F.lit(history), room - turn["size"])).cast("long")
+        start = F.struct(turn["tokens_before"].alias("start"), back.alias("history"))
+        return F.when(full & (turn["tokens_before"] > last), F.concat(starts, F.array(start))).otherwise(starts)
 
+    none = F.lit(0).cast("long")
     starts = (
         turns.groupBy("conv_id")
         .agg(open_size.alias("open_size"), ends.alias("ends"))
-        .select(F.col("conv_id").alias("_conv_id"), F.aggregate("ends", F.array(F.lit(0).cast("long")), next_start).alias("starts"))
+        .select(
+            F.col("conv_id").alias("_conv_id"),
+            F.aggregate("ends", F.array(F.struct(none.alias("start"), none.alias("history"))), next_start).alias("starts"),
+        )
     )
-    own = F.size(F.filter("starts", lambda s: s <= F.col("tokens_before"))) - 1
-    later = F.size(F.filter("starts", lambda s: s - F.col("tokens_before") <= history)) - 1
-    last = F.when(F.col("opens"), F.size("starts") - 1).otherwise(F.greatest(own, later))
-    first = F.when(F.col("opens"), 0).otherwise(own)
+    own = F.size(F.filter("starts", lambda s: s["start"] <= F.col("tokens_before"))) - 1
+
+    def holds(window):
+        start = F.get("starts", window)
+        return F.col("opens") | (window == F.col("first")) | (start["start"] - F.col("tokens_before") <= start["history"])
+
     placed = (
         turns.join(starts, F.col("conv_id").eqNullSafe(F.col("_conv_id")))
-        .withColumn("first", first)
-        .withColumn("window", F.explode(F.sequence("first", last)))
+        .withColumn("first", F.when(F.col("opens"), 0).otherwise(own))
+        .withColumn("window", F.explode(F.filter(F.sequence("first", F.size("starts") - 1), holds)))
     )
     fresh = (F.col("window") == F.col("first")) & (F.col("role") == "assistant")
     learned = F.struct(

@@ -179,7 +179,7 @@ def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
     a doc_id can't be told apart and all stay.
     """
     kept = near_duplicates(docs, words, most_bits).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    joined = docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left")
-    one = F.row_number().over(Window.partitionBy(docs["doc_id"]).orderBy(docs["doc_id"]))
-    chosen = joined.where(kept["_kept_id"].isNotNull() | docs["doc_id"].isNull()).withColumn("_copy", one)
-    return chosen.where((F.col("_copy") == 1) | docs["doc_id"].isNull()).select(*[docs[c] for c in docs.columns])
+    nested = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"])
+    joined = nested.join(kept, F.col("doc_id") == F.col("_kept_id"), "left").where("_kept_id is not null or doc_id is null")
+    numbered = joined.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    return numbered.where("_copy = 1 or doc_id is null").select("document.*")
