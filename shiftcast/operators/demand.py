@@ -84,10 +84,10 @@ def hourly_demand_from_raw(raw_orders: DataFrame) -> DataFrame:
 def write_demand(demand: DataFrame, path: str) -> None:
     """Write demand partitioned by date, replacing earlier output.
 
-    Rows are grouped by date first so each date lands in few files; later jobs
-    prune to the dates they need.
+    Rows are grouped by date first so each date lands in few files, and a large
+    date is split over tasks; later jobs prune to the dates they need.
     """
-    demand.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    demand.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
 
 
 def read_demand(spark, path: str) -> DataFrame:

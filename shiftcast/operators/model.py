@@ -30,9 +30,10 @@ class ForestSettings:
 
     Hourly counts are small integers with much noise, and the calendar inputs
     (month, ISO week) take values in the forecast period that training never
-    saw.  Leaves of at least ``min_instances`` rows and trees grown on half
-    the rows (``subsampling_rate``) keep the forest from memorizing that
-    noise, so it generalizes past the training period.
+    saw.  Leaves of at least ``min_instances`` rows and a bootstrap sample of
+    half the rows for each tree (``subsampling_rate``; together the trees see
+    all rows) keep the forest from memorizing that noise, so it generalizes
+    past the training period.
     """
 
     num_trees: int = 100
@@ -42,6 +43,8 @@ class ForestSettings:
     feature_subset: str = "all"
     subsampling_rate: float = 0.5
     min_instances: int = 10
+    # Always as many parts, so that the fitted forest doesn't depend on the cluster.
+    parts: int = 32
     # Memory for split statistics per pass: more nodes per pass means fewer
     # passes over the data for deep trees.
     max_memory_mb: int = 2048
@@ -74,22 +77,19 @@ def forest_pipeline(settings: ForestSettings = DEFAULT_FOREST) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def _model_input(df: DataFrame) -> DataFrame:
-    """Feature and label columns, spread over at least the default parallelism.
+def _model_input(df: DataFrame, parts: int) -> DataFrame:
+    """Feature and label columns in a fixed number of parts and a fixed order.
 
-    A small, coalesced demand table can sit in one partition, which would
-    train every tree in one task; large inputs keep their partitioning.
+    Bootstrap samples are drawn per part in row order: the same rows give the
+    same forest however the input was partitioned.
     """
     out = df.select(*MODEL_FEATURES, F.col("orders").cast("double").alias("label"))
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < parallelism:
-        out = out.repartition(parallelism)
-    return out
+    return out.repartition(parts, *MODEL_FEATURES).sortWithinPartitions(*MODEL_FEATURES, "label")
 
 
 def fit_demand_model(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel:
     """Fit the forest of ``orders`` on the nine inputs of ``features``."""
-    return forest_pipeline(settings).fit(_model_input(features))
+    return forest_pipeline(settings).fit(_model_input(features, settings.parts))
 
 
 def raw_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:

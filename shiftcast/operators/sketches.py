@@ -4,78 +4,23 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcast.session import ensure_checkpoint_dir
-
-
-def _misra_gries(counters: dict, key, weight: int, capacity: int) -> None:
-    """Weighted Misra-Gries update: at most ``capacity`` counters, each an
-    under-estimate by at most (total weight seen) / (capacity + 1)."""
-    if key in counters:
-        counters[key] += weight
-        return
-    if len(counters) < capacity:
-        counters[key] = weight
-        return
-    smallest = min(weight, min(counters.values()))
-    for k in list(counters):
-        counters[k] -= smallest
-        if counters[k] <= 0:
-            del counters[k]
-    if weight > smallest:
-        counters[key] = weight - smallest
-
-
-def heavy_hitter_summaries(weights: DataFrame, key: str, weight: str, capacity: int) -> DataFrame:
-    """One Misra-Gries summary per partition: (key, count) rows plus the
-    partition's total weight as a row with a null key.
-
-    Each task keeps at most ``capacity`` counters whatever its input size.
-    Batches are pre-summed by key with pandas before the counters see them.
-    """
-
-    def summarize(batches):
-        counters: dict = {}
-        total = 0
-        for pdf in batches:
-            pdf = pdf[pdf[key].notna()]
-            sums = pdf.groupby(key, sort=False)[weight].sum()
-            for k, w in sums.items():
-                w = int(w)
-                if w > 0:
-                    total += w
-                    _misra_gries(counters, int(k), w, capacity)
-        rows = [(k, int(v), False) for k, v in counters.items()] + [(None, total, True)]
-        yield pd.DataFrame(rows, columns=["key", "count", "is_total"]).astype({"count": "int64"})
-
-    return weights.select(key, weight).mapInPandas(summarize, "key BIGINT, count BIGINT, is_total BOOLEAN")
-
 
 def approx_heavy_hitters(weights: DataFrame, key: str, weight: str, share: float = 0.01, error: float = 0.0025) -> DataFrame:
     """Keys believed to hold at least ``share`` of the total weight, with estimates.
 
-    Merging per-partition summaries by summing counters keeps every estimate
-    within ``error`` x total below the truth.  Reporting estimates of at least
-    (share - error) x total therefore returns every key at or above ``share``
+    Spark's top-k sketch keeps a bounded number of counters per task, enough to keep
+    every estimate within ``error`` x total of the truth.  Reporting estimates of at
+    least (share - error) x total therefore returns every key at or above ``share``
     and none below share - 2 x error.
     """
-    capacity = int(math.ceil(1.0 / error))
-    # The merged summaries hold at most partitions x capacity rows; they are
-    # checkpointed so the data is read once for both the total and the counts.
-    ensure_checkpoint_dir(weights.sparkSession)
-    merged = (
-        heavy_hitter_summaries(weights, key, weight, capacity)
-        .groupBy("is_total", "key")
-        .agg(F.sum("count").alias("count"))
-        .checkpoint(eager=True)
-    )
-    total = merged.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    return merged.where(~F.col("is_total") & (F.col("count") >= F.lit((share - error) * total))).select(
-        F.col("key").alias(key), F.col("count").cast("long").alias("est_orders")
-    )
+    each = weights.where(F.col(key).isNotNull() & (F.col(weight) > 0)).select(F.col(key), F.explode(F.sequence(F.lit(1), F.col(weight).cast("int"))))
+    counters = 4 * math.ceil(1 / error)
+    top = each.agg(F.expr(f"approx_top_k({key}, {math.ceil(1 / (share - error))}, {counters})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = top.select(F.explode("top").alias("found"), "total").where(F.col("found.count") >= F.lit(share - error) * F.col("total"))
+    return found.select(F.col("found.item").alias(key), F.col("found.count").cast("long").alias("est_orders"))
 
 
 def approx_top_places(demand: DataFrame, share: float = 0.01) -> DataFrame:

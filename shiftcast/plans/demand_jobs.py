@@ -10,12 +10,13 @@ from shiftcast.operators.items import most_ordered_items as rank_items
 from shiftcast.operators.sketches import approx_order_quantiles, approx_top_places as top_share_places
 from shiftcast.plans import inputs
 from shiftcast.session import work_path
-from shiftcast.sources.tables import read_table
+from shiftcast.sources.tables import read_table, require_columns
 
 
 def build_hourly_demand(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean the orders, count them per place, UTC date and hour, and write the
     demand table partitioned by date (replacing earlier output)."""
+    require_columns(spark, data_dir, "fct_orders", ("place_id", "created"))
     out_path = out_path or work_path(spark, "hourly_demand")
     D.write_demand(D.hourly_demand_from_raw(read_table(spark, data_dir, "fct_orders")), out_path)
     return D.read_demand(spark, out_path)

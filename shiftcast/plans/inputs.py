@@ -8,9 +8,9 @@ one application the handles are memoized per input folder.
 
 from __future__ import annotations
 
-import os
 import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,20 +25,28 @@ _lock = threading.RLock()
 _memo: dict = {}
 
 
-def _signature(data_dir: str, names=("fct_orders",)) -> tuple:
+def _signature(spark: SparkSession, data_dir: str, names=("fct_orders",)) -> tuple | None:
+    """When the tables' files last changed, how many there are and how long they are, as
+    Spark's file system tells for any path; None if it can't."""
     sig = []
     for n in names:
-        p = table_path(data_dir, n)
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, n))
         try:
-            st = os.stat(p)
-            sig.append((p, st.st_mtime_ns, st.st_size))
-        except OSError:
-            sig.append((p, None, None))
+            files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+            summary = files.getContentSummary(path)
+            changed = max([files.getFileStatus(path).getModificationTime(), *(s.getModificationTime() for s in files.listStatus(path))])
+        except Py4JJavaError:
+            return None
+        sig.append((str(path), changed, summary.getLength(), summary.getFileCount()))
     return tuple(sig)
 
 
 def _memoized(spark: SparkSession, kind: str, data_dir: str, build, names=("fct_orders",)):
-    key = (spark.sparkContext.applicationId, kind, os.path.abspath(data_dir), _signature(data_dir, names))
+    """What ``build`` gives, built once per application and state of the input files; inputs that can't be told apart are built anew."""
+    signature = _signature(spark, data_dir, names)
+    if signature is None:
+        return build()
+    key = (spark.sparkContext.applicationId, kind, signature)
     with _lock:
         if key not in _memo:
             _memo[key] = build()

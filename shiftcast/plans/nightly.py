@@ -31,7 +31,8 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
        state and the hourly demand table (see :class:`OrderStateStore`); only
        the id blocks and dates they touch are rewritten.
     3. Refit the shared forest on all demand and save it.
-    4. Forecast and staff next week for every place; write the schedule.
+    4. Forecast and staff next week for every place; write the schedule if it is
+       valid, else fail and leave the earlier one.
     5. Write the daily summary and the ranked alert feed.
     """
     ensure_checkpoint_dir(spark)
@@ -68,7 +69,7 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
 
     schedule = S.build_schedule(M.predict_demand(fitted, S.forecast_grid(demand)))
     schedule_path = os.path.join(out_dir, "schedule")
-    schedule.write.mode("overwrite").partitionBy("date").parquet(schedule_path)
+    S.publish_schedule(schedule, schedule_path).unpersist()
     written.append(("schedule", schedule_path))
     schedule = spark.read.parquet(schedule_path).select(*S.SCHEDULE_COLUMNS)
 

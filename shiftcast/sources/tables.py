@@ -71,16 +71,24 @@ def schema_of(name: str) -> T.StructType:
     return T._parse_datatype_string(RAW_SCHEMAS[name])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table by its declared schema (or by the file's own schema if undeclared)."""
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", declared: bool = True) -> DataFrame:
+    """Read one raw table by its declared schema, or by the file's own if there is none or ``declared`` is off."""
     reader = spark.read
-    if name in RAW_SCHEMAS:
+    if declared and name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
     if fmt == "csv":
         return reader.options(header=True, escape='"', multiLine=True).csv(table_path(data_dir, name, fmt))
     return reader.format(fmt).load(table_path(data_dir, name, fmt))
 
 
+def require_columns(spark: SparkSession, data_dir: str, name: str, columns) -> None:
+    """Fail if the table's files lack a column; read by the declared schema, it would be null throughout."""
+    found = {c.lower() for c in read_table(spark, data_dir, name, declared=False).columns}
+    missing = [c for c in columns if c not in found]
+    if missing:
+        raise ValueError(f"{table_path(data_dir, name)} lacks the columns {missing}")
+
+
 def _is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     code = cond() if cond else None
@@ -88,13 +96,13 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 def load_catalog(
-    spark: SparkSession, data_dir: str, names=RAW_CATALOG, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, names=RAW_CATALOG, fmt: str = "parquet", declared: bool = True
 ) -> dict[str, DataFrame]:
     """Load the named tables, skipping missing files; fail if none can be read."""
     tables: dict[str, DataFrame] = {}
     for name in names:
         try:
-            df = read_table(spark, data_dir, name, fmt)
+            df = read_table(spark, data_dir, name, fmt, declared)
             df.schema  # resolve now so a missing path surfaces here
         except AnalysisException as err:
             if _is_missing_path(err):

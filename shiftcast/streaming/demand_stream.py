@@ -13,14 +13,13 @@ from shiftcast.streaming.order_state import OrderStateStore
 
 def start_demand_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     root: str,
-    file_glob: str = "fct_orders*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 32,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, OrderStateStore]:
-    """Stream order files from ``source_dir`` into the order state and demand
-    tables under ``root``.
+    """Stream the order table at ``source`` (one file or a folder of part files)
+    into the order state and demand tables under ``root``.
 
     Every micro-batch is merged with :meth:`OrderStateStore.apply` under the
     stream's own batch id.  The source offsets and commits live in the stream
@@ -30,16 +29,13 @@ def start_demand_stream(
     days late still counts.
     """
     store = OrderStateStore(spark, root)
-    source = (
-        spark.readStream.schema(RAW_SCHEMAS["fct_orders"])
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+    arriving = (
+        spark.readStream.schema(RAW_SCHEMAS["fct_orders"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     )
 
     def merge(batch_df, batch_id: int) -> None:
         store.apply(batch_df, int(batch_id))
 
-    writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(root, "_stream"))
+    writer = arriving.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(root, "_stream"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), store
