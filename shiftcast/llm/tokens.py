@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shiftcast.llm.grouping import saved
+
 WORD_VOCABULARY = "word_bpe_49k.json"
 MOST_WORDS_KEPT = 1_000_000
 LENGTHS_PER_BLOCK = 1024
@@ -79,7 +81,7 @@ def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
     that fit uncut.  Null and empty texts have length 0; no documents give no rows.
     """
     lengths = docs.select(token_length(F.col("text"), vocabulary).alias("length"))
-    return with_suffix_sums(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")))
+    return with_suffix_sums(saved(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))))
 
 
 def with_suffix_sums(counts: DataFrame) -> DataFrame:
