@@ -29,8 +29,12 @@ def start_demand_stream(
     days late still counts.
     """
     store = OrderStateStore(spark, root)
+    # A stream takes a plain path for a folder; as a pattern it may be one file too.
+    source = source.rstrip("/")
     arriving = (
-        spark.readStream.schema(RAW_SCHEMAS["fct_orders"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+        spark.readStream.schema(RAW_SCHEMAS["fct_orders"])
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(f"{source[:-1]}[{source[-1]}]")
     )
 
     def merge(batch_df, batch_id: int) -> None:

@@ -37,10 +37,12 @@ def test_an_equal_arrival_time_in_a_later_run_is_merged(spark):
     assert [r["orders"] for r in store.demand().collect()] == [2]
 
 
-def test_a_folder_of_part_files_is_streamed_whole(spark, odd_dir):
-    folder = tempfile.mkdtemp(prefix="run-")
-    raw = read_table(spark, odd_dir, "fct_orders")
-    raw.repartition(5).write.parquet(os.path.join(folder, "fct_orders.parquet"))
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_a_table_is_streamed_whole_as_file_or_folder(spark, odd_dir, as_folder):
+    raw, folder = read_table(spark, odd_dir, "fct_orders"), odd_dir
+    if as_folder:
+        folder = tempfile.mkdtemp(prefix="run-")
+        raw.repartition(5).write.parquet(os.path.join(folder, "fct_orders.parquet"))
     streamed, batch = streaming_hourly_demand(spark, folder, tempfile.mkdtemp(prefix="run-")), hourly_demand_from_raw(raw)
     assert batch.count() == streamed.count() > 0 and streamed.exceptAll(batch).isEmpty()
 
