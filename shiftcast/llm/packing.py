@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftcast.llm.grouping import hash_bucket, saved, with_positions
 from shiftcast.llm.tokens import word_ids
