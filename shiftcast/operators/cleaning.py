@@ -230,20 +230,13 @@ def _descending_key(c: Column, dtype: T.DataType) -> Column | None:
 
 
 def latest_version_key(df: DataFrame, version: str) -> list[Column]:
-    """Sort key (ascending) of rule 6: newest ``version`` first with nulls last, then
-    every other orderable column ascending with nulls last."""
+    """Sort key (ascending) of rule 6: newest ``version`` first with nulls last."""
     types = {f.name: f.dataType for f in df.schema.fields}
     v = F.col(f"`{version}`")
     desc = _descending_key(v, types[version])
     if desc is None:
         raise TypeError(f"cannot order version column {version!r} of type {types[version]}")
-    parts = [v.isNull(), desc]
-    for name in df.columns:
-        if name == version or not _orderable(types[name]):
-            continue
-        c = F.col(f"`{name}`")
-        parts += [c.isNull(), c]
-    return parts
+    return [v.isNull(), desc]
 
 
 def columns_deciding(columns: list[str], wanted: list[str], key: str = "id", version: str = "updated") -> list[str]:
@@ -264,21 +257,24 @@ def keep_latest(df: DataFrame, key: str = "id", version: str = "updated") -> Dat
     that sorts first by the remaining columns ascending, nulls last.
 
     Does nothing unless both columns exist.  Null keys form one group.  The
-    choice is a ``min`` over a struct whose leading fields are the sort key, so
-    it is deterministic, independent of partitioning, and partially aggregated
-    before the shuffle.
+    choice is a ``min`` over a struct of the sort key, so it is deterministic,
+    independent of partitioning, and partially aggregated before the shuffle.
+    Every column travels once: in its place in the sort key, or behind it if
+    it can't be ordered.
     """
     if key not in df.columns or version not in df.columns:
         return df
-    parts = latest_version_key(df, version)
-    names = [f"k{i}" for i in range(len(parts))]
-    payload = [F.col(f"`{c}`").alias(f"v{i}") for i, c in enumerate(df.columns)]
-    best = F.min(F.struct(*[p.alias(n) for p, n in zip(parts, names)], *payload)).alias("_best")
+    others = {f.name: f"v{i}" for i, f in enumerate(df.schema.fields) if f.name != key}
+    ordered = [f.name for f in df.schema.fields if f.name in others and f.name != version and _orderable(f.dataType)]
+    fields = [part.alias(f"k{i}") for i, part in enumerate(latest_version_key(df, version))]
+    for name in ordered:
+        fields += [F.col(f"`{name}`").isNull().alias(f"n{others[name]}"), F.col(f"`{name}`").alias(others[name])]
+    fields += [F.col(f"`{name}`").alias(v) for name, v in others.items() if name not in ordered]
     # The key comes from the grouping column itself, so the result stays known
     # to be hash-partitioned by it and a later join or aggregate on the key
     # needs no second shuffle.
-    return df.groupBy(F.col(f"`{key}`").alias(key)).agg(best).select(
-        *[F.col(f"`{key}`") if c == key else F.col(f"_best.v{i}").alias(c) for i, c in enumerate(df.columns)]
+    return df.groupBy(F.col(f"`{key}`").alias(key)).agg(F.min(F.struct(*fields)).alias("_best")).select(
+        *[F.col(f"`{key}`") if c == key else F.col(f"_best.{others[c]}").alias(c) for c in df.columns]
     )
 
 
