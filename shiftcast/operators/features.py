@@ -34,26 +34,25 @@ def train_cutoff(demand: DataFrame, n_train: int):
     """The (date, place_id, hour) key of the last training row, or None.
 
     Rows are ordered by date, place_id, hour.  Instead of a global sort, the
-    cut is found in three small steps: a running total over per-date counts
-    (one row per calendar day), then over per-place counts of the boundary
-    date, then the hours of the boundary place.  Only scalars reach the driver.
+    cut is narrowed down by running totals over small counts: per date (one row
+    per calendar day), then on the boundary date per range of place ids, 16 bits
+    of the id at a time, then the hours of the boundary place.  No step sees
+    more than 65,536 counts, and only scalars reach the driver.
     """
     if n_train <= 0:
         return None
     per_date = demand.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
     cut_date, before = _first_reaching(per_date, "date", n_train)
     on_date = demand.where(F.col("date") == F.lit(cut_date))
-    per_place = on_date.groupBy("place_id").agg(F.count(F.lit(1)).alias("n"))
-    cut_place, before_place = _first_reaching(per_place, "place_id", n_train - before)
-    remaining = n_train - before - before_place
-    cut_hour = (
-        on_date.where(F.col("place_id") == F.lit(cut_place))
-        .select("hour")
-        .orderBy("hour")
-        .limit(remaining)
-        .agg(F.max("hour"))
-        .first()[0]
-    )
+    remaining = n_train - before
+    within = on_date
+    for bits in (48, 32, 16, 0):
+        id_range = F.shiftright(F.col("place_id").cast("long"), bits)
+        per_range = within.groupBy(id_range.alias("id_range")).agg(F.count(F.lit(1)).alias("n"))
+        cut_place, before = _first_reaching(per_range, "id_range", remaining)
+        remaining -= before
+        within = within.where(id_range == cut_place)
+    cut_hour = within.select("hour").orderBy("hour").limit(remaining).agg(F.max("hour")).first()[0]
     return cut_date, cut_place, int(cut_hour)
 
 

@@ -20,33 +20,29 @@ def most_ordered_items(order_places: DataFrame, lines: DataFrame, k: int = 10) -
     ties to the smallest.
 
     Copies are dropped by line id with a partial aggregate before the join, so a
-    group of copies is reduced where it is read.  One aggregate per (place,
-    item, order, name) then feeds both the unit counts and the name counts; it
-    is checkpointed so the join runs once.  Both reduce map-side, so the handful of items sold
-    everywhere do not concentrate in one task; the top-k window runs per place
-    over one row per item.
+    group of copies is reduced where it is read.  An order's lines stay together
+    after the join, so its items are summed there without another shuffle.  What
+    is then left, one row per place, item and name, is checkpointed and feeds
+    both the ranking and the names; the top-k window runs over one row per item.
     """
     kept = lines.where((F.col("quantity") > 0) & F.col("item_id").isNotNull()).select(
         "id", "order_id", "item_id", "quantity", strip_unicode(F.col("item_name")).alias("item_name")
     )
-    # Copies collapse before the join, map-side first, so a line copied a huge
-    # number of times never reaches one task whole.
     unique_lines = kept.dropDuplicates(["id"])
     placed = unique_lines.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id", "inner")
-    per_name = placed.groupBy("place_id", "item_id", "order_id", "item_name").agg(
-        F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_lines")
+    in_order = placed.groupBy("order_id", "place_id", "item_id", "item_name").agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")
     )
-    # Both the unit and the name counts read this table; writing it once to the
-    # shared checkpoint folder is cheaper than joining lines to orders twice.
+    # An order that has an item under several names counts at the first of them.
+    names_in_order = Window.partitionBy("order_id", "place_id", "item_id").orderBy("item_name")
+    in_order = in_order.withColumn("orders", (F.row_number().over(names_in_order) == 1).cast("long"))
+    per_name = in_order.groupBy("place_id", "item_id", "item_name").agg(*[F.sum(c).alias(c) for c in ("units", "orders", "lines")])
     ensure_checkpoint_dir(per_name.sparkSession)
     per_name = per_name.checkpoint(eager=True)
-    per_order = per_name.groupBy("place_id", "item_id", "order_id").agg(F.sum("_units").alias("_units"))
-    per_item = per_order.groupBy("place_id", "item_id").agg(
-        F.sum("_units").cast("long").alias("units"), F.count(F.lit(1)).alias("orders")
-    )
+    per_item = per_name.groupBy("place_id", "item_id").agg(F.sum("units").cast("long").alias("units"), F.sum("orders").alias("orders"))
     names = (
         per_name.groupBy("item_id", "item_name")
-        .agg(F.sum("_lines").alias("_n"))
+        .agg(F.sum("lines").alias("_n"))
         .groupBy("item_id")
         .agg(F.min(F.struct(-F.col("_n"), F.col("item_name"))).alias("_best"))
         .select("item_id", F.col("_best.item_name").alias("item_name"))

@@ -13,12 +13,13 @@ from shiftcast.session import work_path
 from shiftcast.sources.tables import read_table, require_columns
 
 
-def build_hourly_demand(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def build_hourly_demand(spark: SparkSession, data_dir: str, out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Clean the orders, count them per place, UTC date and hour, and write the
-    demand table partitioned by date (replacing earlier output)."""
-    require_columns(spark, data_dir, "fct_orders", ("place_id", "created"))
+    demand table partitioned by date (replacing earlier output).  ``fmt`` is the
+    orders' format, Parquet or headed CSV."""
+    require_columns(spark, data_dir, "fct_orders", ("place_id", "created"), fmt)
     out_path = out_path or work_path(spark, "hourly_demand")
-    D.write_demand(D.hourly_demand_from_raw(read_table(spark, data_dir, "fct_orders")), out_path)
+    D.write_demand(D.hourly_demand_from_raw(read_table(spark, data_dir, "fct_orders", fmt)), out_path)
     return D.read_demand(spark, out_path)
 
 

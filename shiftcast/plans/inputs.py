@@ -18,7 +18,7 @@ from shiftcast.operators.demand import hourly_demand_from_raw
 from shiftcast.operators.features import chronological_split, demand_features
 from shiftcast.operators.model import DEFAULT_FOREST, ForestSettings, fit_demand_model
 from shiftcast.operators.schedule import build_schedule, replay_forecast
-from shiftcast.session import ensure_checkpoint_dir, work_path
+from shiftcast.session import ensure_checkpoint_dir, folder_tag, work_path
 from shiftcast.sources.tables import read_table, table_path
 
 _lock = threading.RLock()
@@ -86,6 +86,11 @@ def replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return _memoized(spark, "replay_schedule", data_dir, build)
 
 
+def model_path(spark: SparkSession, data_dir: str, side: str) -> str:
+    """Where :func:`model` saves the folder's forest."""
+    return work_path(spark, "models", folder_tag(data_dir), f"demand_forest_{side}")
+
+
 def model(spark: SparkSession, data_dir: str, side: str = "train", settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel:
     """The forest fitted on the train side of the split (``side='train'``) or on all
     demand (``side='all'``); saved under the output folder for later runs."""
@@ -98,7 +103,7 @@ def model(spark: SparkSession, data_dir: str, side: str = "train", settings: For
         else:
             raise ValueError(f"unknown side {side!r}")
         fitted = fit_demand_model(demand_features(rows), settings)
-        fitted.write().overwrite().save(work_path(spark, "models", f"demand_forest_{side}"))
+        fitted.write().overwrite().save(model_path(spark, data_dir, side))
         return fitted
 
     return _memoized(spark, f"model_{side}_{settings}", data_dir, build)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftcast.functions.staffing import DEFAULT_POLICY, StaffingPolicy
 from shiftcast.operators import demand as D
 from shiftcast.operators import model as M
 from shiftcast.operators import rollups as R
@@ -95,3 +98,21 @@ def forecast_all_places(spark: SparkSession, data_dir: str, out_path: str | None
     schedule.write.mode("overwrite").partitionBy("date").parquet(out_path)
     return spark.read.parquet(out_path).select(*S.SCHEDULE_COLUMNS)
 
+
+
+def schedule_from_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    saved_model: str | None = None,
+    start: dt.date | None = None,
+    days: int = 7,
+    places: DataFrame | None = None,
+    policy: StaffingPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Staff ``days`` days from ``start`` for the given places with a forest loaded from
+    ``saved_model``, without fitting.  By default the forest is the one that this
+    folder's jobs save, the days follow the last demand date and all places are planned."""
+    if saved_model is None:
+        inputs.model(spark, data_dir, "all")
+        saved_model = inputs.model_path(spark, data_dir, "all")
+    return S.plan_schedule(PipelineModel.load(saved_model), inputs.demand(spark, data_dir), policy, start, days, places)

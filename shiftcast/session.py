@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -74,6 +75,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "shiftcast", *parts)
 
 
+def folder_tag(data_dir: str) -> str:
+    """A short name for a data folder, to keep the outputs of different inputs apart."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint folder at the shared folder if it has none."""
     sc = spark.sparkContext

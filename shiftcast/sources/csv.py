@@ -52,18 +52,36 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A headed, quoted CSV with every column as text and null tokens as null."""
+    raw = spark.read.options(header=True, escape='"', quote='"', multiLine=multi_line, mode="PERMISSIVE").csv(path)
+    return raw.select(*[_null_tokens(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
+def _typed(c, dtype: T.DataType):
+    """Text as a value of the declared type, null if it isn't one.  Whole numbers may
+    end in '.0', as exports write them if their column also has missing values."""
+    if isinstance(dtype, T.StringType):
+        return c
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.from_json(c, dtype)
+    if isinstance(dtype, T.IntegralType):
+        c = F.regexp_replace(c, r"\.0+$", "")
+    return c.try_cast(dtype)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a headed, quoted CSV; null tokens become null.
 
-    With a schema the columns are read as declared.  Without one every column
-    is read as text, null tokens are removed and the columns are typed from
-    what remains (see :func:`infer_types`), so a numeric column holding 'NA'
+    With a schema its columns are found by name, whatever their order in the
+    file; those that the file lacks are null.  Without one the columns are typed
+    from their values (see :func:`infer_types`), so a numeric column holding 'NA'
     stays numeric.  ``multi_line`` allows quoted line breaks but stops Spark
     from splitting a file across tasks, so it is off unless needed.
     """
-    reader = spark.read.options(header=True, escape='"', quote='"', multiLine=multi_line, mode="PERMISSIVE")
-    if schema is not None:
-        return reader.options(nullValue="", nanValue="NaN").schema(schema).csv(path)
-    raw = reader.option("inferSchema", False).csv(path)
-    cleaned = raw.select(*[_null_tokens(F.col(f"`{c}`")).alias(c) for c in raw.columns])
-    return infer_types(cleaned)
+    text = read_csv_text(spark, path, multi_line)
+    if schema is None:
+        return infer_types(text)
+    fields = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fields
+    found = {c.lower(): F.col(f"`{c}`") for c in text.columns}
+    return text.select(*[_typed(found.get(f.name.lower(), F.lit(None).cast("string")), f.dataType).alias(f.name) for f in fields])

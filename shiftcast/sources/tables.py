@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shiftcast.sources.csv import read_csv_table, read_csv_text
+
 RAW_SCHEMAS: dict[str, str] = {
     "fct_orders": (
         "id BIGINT, place_id BIGINT, user_id BIGINT, created BIGINT, updated BIGINT, "
@@ -73,20 +75,18 @@ def schema_of(name: str) -> T.StructType:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", declared: bool = True) -> DataFrame:
     """Read one raw table by its declared schema, or by the file's own if there is none or ``declared`` is off."""
-    reader = spark.read
-    if declared and name in RAW_SCHEMAS:
-        reader = reader.schema(RAW_SCHEMAS[name])
+    path, schema = table_path(data_dir, name, fmt), RAW_SCHEMAS.get(name) if declared else None
     if fmt == "csv":
-        return reader.options(header=True, escape='"', multiLine=True).csv(table_path(data_dir, name, fmt))
-    return reader.format(fmt).load(table_path(data_dir, name, fmt))
+        return read_csv_table(spark, path, schema, multi_line=True) if schema else read_csv_text(spark, path, multi_line=True)
+    return (spark.read.schema(schema) if schema else spark.read).format(fmt).load(path)
 
 
-def require_columns(spark: SparkSession, data_dir: str, name: str, columns) -> None:
+def require_columns(spark: SparkSession, data_dir: str, name: str, columns, fmt: str = "parquet") -> None:
     """Fail if the table's files lack a column; read by the declared schema, it would be null throughout."""
-    found = {c.lower() for c in read_table(spark, data_dir, name, declared=False).columns}
+    found = {c.lower() for c in read_table(spark, data_dir, name, fmt, declared=False).columns}
     missing = [c for c in columns if c not in found]
     if missing:
-        raise ValueError(f"{table_path(data_dir, name)} lacks the columns {missing}")
+        raise ValueError(f"{table_path(data_dir, name, fmt)} lacks the columns {missing}")
 
 
 def _is_missing_path(err: AnalysisException) -> bool:

@@ -66,3 +66,12 @@ def test_exports_use_display_headers(spark):
     assert export_schedule(sched, pad_hour=True).orderBy("Hour").first()["Hour"] == "06:00"
     daily = export_daily(sched).first().asDict()
     assert daily == {"Place": 1, "Date": "2024-02-17", "Day": "Saturday", "Total Orders": 12, "Min Staff": 2, "Max Staff": 2}
+
+
+def test_declared_types_are_read_by_name_and_null_tokens_stay_null(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    path = os.path.join(folder, "t.csv")
+    _write(path, 'label,id,extra,seen,tags\nNA,1.0,x,2024-01-08T09:00:00.000Z,"[""a"",""b""]"\nNULL,2,y,NaN,\n')
+    rows = read_csv_table(spark, path, "id BIGINT, label STRING, seen TIMESTAMP, tags ARRAY<STRING>, absent INT").orderBy("id").collect()
+    assert [(r["id"], r["label"], r["tags"], r["absent"]) for r in rows] == [(1, None, ["a", "b"], None), (2, None, None, None)]
+    assert rows[0]["seen"].isoformat() == "2024-01-08T09:00:00" and rows[1]["seen"] is None
