@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftcast.operators import campaigns as C
 from shiftcast.operators import demand as D
 from shiftcast.operators.features import demand_features as add_features
 from shiftcast.operators.items import most_ordered_items as rank_items
@@ -67,3 +68,7 @@ def approx_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_order_quantiles(inputs.demand(spark, data_dir))
+
+
+def campaign_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.campaign_demand_uplift(inputs.demand(spark, data_dir), read_table(spark, data_dir, "dim_campaigns"))

@@ -9,15 +9,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.functions.staffing import DEFAULT_POLICY, StaffingPolicy
+from shiftcast.functions.calendar import with_calendar_features
+from shiftcast.functions.staffing import DEFAULT_POLICY, StaffingPolicy, staff_for_orders
 from shiftcast.operators import demand as D
 from shiftcast.operators import model as M
 from shiftcast.operators import rollups as R
 from shiftcast.operators import schedule as S
+from shiftcast.operators.features import demand_features
 from shiftcast.plans import inputs
 from shiftcast.plans.model_jobs import train_evaluate_demand_model
-from shiftcast.session import work_path
+from shiftcast.session import ensure_checkpoint_dir, folder_tag, work_path
 from shiftcast.sources.sinks import export_daily, export_schedule, write_tables
+from shiftcast.sources.tables import read_table
 
 
 def forecast_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +119,41 @@ def schedule_from_saved_model(
         inputs.model(spark, data_dir, "all")
         saved_model = inputs.model_path(spark, data_dir, "all")
     return S.plan_schedule(PipelineModel.load(saved_model), inputs.demand(spark, data_dir), policy, start, days, places)
+
+
+def answer_planning_requests(spark: SparkSession, data_dir: str, saved_model: str | None = None, days: int = 7) -> DataFrame:
+    """Hourly staff for every planning request, each with its own place, first day and
+    policy, from a saved forest (by default the one that this folder's jobs save).
+
+    Requests without a place or date, or with fewer than one order per staff member, get no answer."""
+    if saved_model is None:
+        inputs.model(spark, data_dir, "all")
+        saved_model = inputs.model_path(spark, data_dir, "all")
+    asked = read_table(spark, data_dir, "disruption_requests").where("place_id is not null and date is not null and orders_per_staff >= 1")
+    policy = ["orders_per_staff", F.least("min_staff", "max_staff").alias("lo"), F.greatest("min_staff", "max_staff").alias("hi")]
+    dates = F.explode(F.sequence("date", F.date_add("date", days - 1))).alias("date")
+    slots = asked.select("scenario_id", "place_id", "date", *policy).distinct().select("scenario_id", "place_id", "orders_per_staff", "lo", "hi", dates)
+    slots = slots.withColumn("hour", F.explode(F.sequence(*map(F.lit, S.PLANNED_HOURS))))
+    forecast = M.predict_demand(PipelineModel.load(saved_model), with_calendar_features(slots))
+    staffed = forecast.withColumn("staff_needed", staff_for_orders("predicted_orders", F.col("orders_per_staff"), F.col("lo"), F.col("hi")))
+    return S.label_shifts(staffed).select("scenario_id", "place_id", "date", "hour", "day_name", "shift", "predicted_orders", "staff_needed")
+
+
+def staffing_backtest(spark: SparkSession, data_dir: str, warnings_path: str | None = None, days: int = 7) -> DataFrame:
+    """Plan the last ``days`` known days from earlier demand alone and compare the staff with
+    what the actual orders required; slots short of staff are written as a table of warnings."""
+    actual = inputs.replay_schedule(spark, data_dir).withColumnsRenamed({"predicted_orders": "actual_orders", "staff_needed": "required_staff"})
+    demand = inputs.demand(spark, data_dir)
+    last = S.last_demand_date(demand)
+    start = last - dt.timedelta(days=days - 1)
+    fitted = M.fit_demand_model(demand_features(demand.where(F.col("date") < F.lit(start))))
+    planned = S.build_schedule(M.predict_demand(fitted, S.forecast_grid(demand, start, days))).withColumnRenamed("staff_needed", "planned_staff")
+    slot, gap = ["place_id", "date", "hour"], F.col("required_staff") - F.col("planned_staff")
+    compared = actual.join(planned.select(*slot, "predicted_orders", "planned_staff"), slot).select(
+        *slot, "day_name", "shift", "actual_orders", "required_staff", "predicted_orders", "planned_staff",
+        F.greatest(gap, F.lit(0)).alias("shortage"), F.greatest(-gap, F.lit(0)).alias("surplus"),
+    )
+    ensure_checkpoint_dir(spark)
+    compared = compared.checkpoint()
+    compared.where("shortage > 0").write.mode("overwrite").parquet(warnings_path or work_path(spark, "understaffing_warnings", folder_tag(data_dir)))
+    return compared
