@@ -6,23 +6,36 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Display headers of a schedule export and of its daily summary.
 SCHEDULE_EXPORT_HEADERS = ("Date", "Day", "Hour", "Shift", "Predicted Orders", "Staff Needed")
 DAILY_EXPORT_HEADERS = ("Date", "Day", "Total Orders", "Min Staff", "Max Staff")
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
+#: How values are written to CSV: quotes doubled, outer spaces kept, times in UTC to the microsecond.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", **options) -> dict[str, str]:
     """Write each table to ``out_dir/<name>``, replacing earlier output.  CSV
-    output gets a header row.  Returns the written paths."""
+    output gets a header row, and lists in it are JSON text.  Further options go
+    to Spark's writer.  Returns the written paths."""
     paths = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        writer = df.write.mode("overwrite")
         if fmt == "csv":
-            writer.option("header", True).option("escape", '"').csv(path)
-        else:
-            writer.format(fmt).save(path)
+            lists = {f.name: F.to_json(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)}
+            df, options = df.withColumns(lists) if lists else df, CSV_OPTIONS | options
+        df.write.mode("overwrite").format(fmt).options(**options).save(path)
         paths[name] = path
     return paths
 
