@@ -41,7 +41,7 @@ class WordIds(dict):
         stem = word.rstrip(".,!;:?%&$#*")
         if word.isascii() and (lower := word.lower()) != word and "<|" not in word:
             ids = self[lower]
-        elif stem and stem != word and stem[-1].isalnum():
+        elif stem and stem != word and stem[-1].lower()[-1].isalnum():
             ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()

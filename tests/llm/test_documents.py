@@ -164,7 +164,7 @@ def test_plans_use_every_piece_once(seed):
 
 def test_word_by_word_ids_equal_those_of_whole_texts(vocabulary):
     encode = Tokenizer.from_str(vocabulary).encode
-    odd = ["", " ", "á H̱ ẖ. İs", "it's IT'S '.s", "x<|endoftext|>y <|ENDOFTEXT|>", " a b\x1fc\x85d", "12.5% (a,b).", "ΣΣ. ẞ", "$$$ a&&&b!!"]
+    odd = ["", " ", "á H̱ ẖ. İs", "it's IT'S '.s", "x<|endoftext|>y <|ENDOFTEXT|>", " a b\x1fc\x85d", "12.5% (a,b).", "ΣΣ. ẞ", "$$$ a&&&b!!", "kİ, İ;"]
     for text in [*odd, *(r[1] or "" for r in corpora.rows())]:
         ids = np.frombuffer(word_ids(vocabulary).of(text), "<u4").tolist()
         assert ids == encode(text, add_special_tokens=False).ids, text[:50]
