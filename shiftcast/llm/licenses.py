@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 #: What a license notice can't do without; documents and lines without any of these are passed over.
 CUE = r"(?i)licen[sc]e|licensing|copyleft|public domain|permission is hereby granted|redistribution and use|\bcc[ -](by|0)|\b(a|l)?gpl"
 BLOCK_CHARS = 600
-LEAST_SAVED = 0.15
 
 
 class License(NamedTuple):
@@ -125,7 +124,7 @@ class Recognizer:
         found = []
         for share, license in saved:
             named = [name for name in license.names if f" {name} " in words]
-            if share >= LEAST_SAVED and named:
+            if named:
                 found.append((license.license_id, share, len(set(words.split()) - set(wording(license.text).split()))))
                 for name in named:
                     words = words.replace(f" {name} ", " ")
@@ -141,8 +140,8 @@ def scan_licenses(docs: DataFrame, licenses: tuple[License, ...] = LICENSES) ->
 
     Blocks are lines that speak of licensing.  Each is compressed with every license's
     wording as dictionary; licenses are tried from the largest saving on, and one counts
-    if the block has one of its names word for word, so that versions and variants aren't
-    mixed up.  Null and empty texts and texts without a notice give no rows.
+    if the block has one of its names word for word, however little that saves in a long
+    line, so that versions and variants aren't mixed up.  Null and empty texts and texts without a notice give no rows.
     """
 
     def scan(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -245,6 +245,25 @@ def test_license_notices_are_told_apart(spark):
     assert all(r["block"] == lines[r["doc_id"]][0] for r in found) and len(found) == 7
 
 
+def named_licenses(spark, texts: list[str]) -> list[set[str]]:
+    """The licenses found in each text."""
+    found = collected(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    return [{r["license_id"] for r in found if r["doc_id"] == i} for i in range(len(texts))]
+
+
+def test_short_license_notices_are_found_in_long_lines(spark):
+    notices = {
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "It is available under the 3-clause BSD license": "BSD-3-Clause",
+    }
+    texts = [f"{corpora.prose(300, i)} {notice} {corpora.prose(300, i + 50)}" for i, notice in enumerate(notices)]
+    assert named_licenses(spark, texts) == [{x} for x in notices.values()]
+    assert named_licenses(spark, [" ".join(texts)]) == [set(notices.values())]
+
+
 def test_empty_tables_give_no_rows(spark, vocabulary):
     empty = corpora.nothing(spark)
     labels = spark.createDataFrame([], "doc_id long, quality int")
