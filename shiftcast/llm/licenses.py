@@ -12,61 +12,98 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: What a license notice can't do without; documents and lines without any of these are passed over.
+#: What a license notice can't do without; documents without any of these are passed over.
 CUE = r"(?i)licen[sc]e|licensing|copyleft|public domain|permission is hereby granted|redistribution and use|\bcc[ -](by|0)|\b(a|l)?gpl"
-BLOCK_CHARS = 600
+#: How far a block reaches in lines or sentences longer than that, before and after the name.
+BLOCK_CHARS = 200
 
 
 class License(NamedTuple):
-    """A license: the wording to compress with, and names of which a notice must have one word for word."""
+    """A license: the wording to compress with, and names of which a notice must have one.
+
+    Names are regular expressions in which a space stands for whatever parts two words,
+    line breaks and comment signs included.
+    """
 
     license_id: str
     text: str
     names: tuple[str, ...]
 
 
+def gnu_names(kind: str, short: str, version: int) -> tuple[str, ...]:
+    """What the given version of a GNU license is called."""
+    long = f"gnu {kind}general public license( {short})?"
+    return (
+        f"{long}( as published by the free software foundation)?( either)? version {version}",
+        rf"{long},?\x20v?{version}",
+        f"version {version}( 0)? of the (gnu )?{kind}general public license",
+        rf"{short}( version )?[-\x20]?(v[.]?\x20?)?{version}",
+    )
+
+
+MIT_OPENING = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+BSD_OPENING = "redistribution and use in source and binary forms with or without modification are permitted"
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+)
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+NO_ENDORSEMENT = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission."
+)
+
 LICENSES = (
     License(
         "MIT",
-        "Released under the MIT License. Licensed under the MIT License. Permission is hereby granted, free of charge, to any person obtaining "
-        "a copy of this software and associated documentation files, to deal in the Software without restriction.",
-        ("mit license", "mit licence", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+        f"Released under the MIT License. Licensed under the MIT License. {MIT_GRANT}, subject to the following conditions: The above copyright "
+        "notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        ("mit license(?! 0)", "licensed under( the)? mit(?! 0| no attribution)", MIT_OPENING),
     ),
     License(
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        ("apache license version 2 0", "apache license 2 0", "apache 2 0 license"),
+        ("apache( software)? license( version | v ?| )2 0", "apache( software)? license version 2", "apache 2( 0)? license", "apache-2[.]0"),
     ),
     License(
         "GPL-2.0",
         "This work is licensed under the GNU General Public License, version 2. This program is free software; you can redistribute it and/or "
         "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License.",
-        ("gnu general public license version 2", "gnu gpl version 2", "gpl v2", "gplv2", "gpl 2 0", "gnu general public license as published by the free software foundation either version 2"),
+        gnu_names("", "gpl", 2),
     ),
     License(
         "GPL-3.0",
         "This work is licensed under the GNU General Public License, version 3. This program is free software: you can redistribute it and/or "
         "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License.",
-        ("gnu general public license version 3", "gnu gpl version 3", "gpl v3", "gplv3", "gpl 3 0", "gnu general public license as published by the free software foundation either version 3"),
+        gnu_names("", "gpl", 3),
     ),
     License(
         "LGPL-3.0",
         "Licensed under the GNU Lesser General Public License, version 3. This library is distributed under the terms of the LGPL.",
-        ("gnu lesser general public license version 3", "lgpl v3", "lgplv3", "lgpl 3 0"),
+        gnu_names("lesser ", "lgpl", 3),
     ),
     License(
         "AGPL-3.0",
         "Licensed under the GNU Affero General Public License, version 3. This program is distributed under the terms of the AGPL.",
-        ("gnu affero general public license version 3", "agpl v3", "agplv3", "agpl 3 0"),
+        gnu_names("affero ", "agpl", 3),
     ),
     License(
         "BSD-3-Clause",
-        "Licensed under the BSD 3-Clause License. Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met. Neither the name of the copyright holder nor the names of its contributors may be used.",
-        ("bsd 3 clause", "3 clause bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+        f"Licensed under the BSD 3-Clause License. {BSD_CONDITIONS}{NO_ENDORSEMENT}",
+        ("bsd 3 clause", "(3|three) clause bsd", "(new|modified) bsd license", BSD_OPENING),
+    ),
+    License(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ("mozilla public license( mpl)?( version | v ?| )2 0", "mpl( version | v ?| )?2 0"),
     ),
-    License("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ("mozilla public license v 2 0", "mozilla public license version 2 0", "mpl 2 0")),
     License("CC-BY-4.0", "Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International License.", ("cc by 4 0", "creative commons attribution 4 0")),
     License("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0. Creative Commons Attribution-ShareAlike 4.0 International License.", ("cc by sa 4 0", "creative commons attribution sharealike 4 0")),
     License("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0. Creative Commons Attribution-NonCommercial 4.0 International License.", ("cc by nc 4 0", "creative commons attribution noncommercial 4 0")),
@@ -75,60 +112,80 @@ LICENSES = (
         "Licensed under CC BY-NC-SA 4.0. Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
         ("cc by nc sa 4 0", "creative commons attribution noncommercial sharealike 4 0"),
     ),
-    License("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal.", ("cc0 1 0", "cc0 universal", "dedicated to the public domain")),
+    License("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal.", ("cc ?0 1 0", "cc ?0 universal", "dedicated to the public domain")),
 )
 
+BREAK = re.compile(r"(?<=[.!?])\s|\n")
+
 
 def wording(text: str) -> str:
     """Lower-case words and numbers with single spaces between and around them."""
     return f" {' '.join(re.findall(r'[a-z0-9]+', text.lower()))} "
 
 
-def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each line with a cue; of long lines only the surroundings of the cues, merged where they meet."""
-    end = -1
-    start = 0
-    for cue in re.finditer(CUE, text):
-        left = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - BLOCK_CHARS // 3)
-        right = text.find("\n", cue.end())
-        right = min(len(text) if right < 0 else right, cue.end() + BLOCK_CHARS)
-        if left < end:
-            end = max(end, right)
-            continue
-        if end >= 0:
-            yield start, end
-        start, end = left, right
-    if end >= 0:
-        yield start, end
+def any_of(names: Iterable[str]) -> str:
+    """A regular expression, for Python and Java alike, that finds any of the names as whole words."""
+    found = "|".join(names).replace("license", "licen[sc]e").replace(" ", "(?:[^a-zA-Z0-9]++)")
+    return f"(?<![a-zA-Z0-9])(?:{found})(?![a-zA-Z0-9])"
+
+
+def cue(licenses: tuple[License, ...]) -> str:
+    """What every notice matches."""
+    return "(?i)" + any_of(dict.fromkeys(name for x in licenses for name in x.names))
 
 
 class Recognizer:
-    """Compresses blocks with each license's wording as a raw dictionary."""
+    """Finds the licenses' names and compresses the text around them with each license's wording as a raw dictionary."""
 
     def __init__(self, licenses: tuple[License, ...]):
         self.licenses = licenses
+        self.cue = re.compile(cue(licenses), re.ASCII)
+        self.names = [(x, re.compile("(?i)" + any_of(x.names), re.ASCII)) for x in licenses]
         self.plain = self._compressor(None)
         self.primed = [self._compressor(x.text.encode()) for x in licenses]
-        self.recognize = lru_cache(maxsize=10_000)(self._recognize)
+        self.ranked = lru_cache(maxsize=10_000)(self._ranked)
 
     @staticmethod
     def _compressor(raw: bytes | None) -> zstandard.ZstdCompressor:
         given = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if raw else None
         return zstandard.ZstdCompressor(level=19, dict_data=given, write_content_size=False, write_checksum=False)
 
-    def _recognize(self, block: str) -> list[tuple[str, float, int]]:
-        """The licenses that the block names, best first: id, share of bytes saved and words that differ from the wording."""
-        raw, words = block.encode("utf-8", "surrogatepass"), wording(block)
+    def _ranked(self, block: str) -> list[tuple[License, float, int]]:
+        """All licenses, the best first, with the share of bytes saved and the number of words that the wording lacks."""
+        raw, words = block.encode("utf-8", "surrogatepass"), set(wording(block).split())
         alone = len(self.plain.compress(raw))
-        saved = sorted(((1 - len(c.compress(raw)) / alone, x) for c, x in zip(self.primed, self.licenses)), key=lambda s: (-s[0], s[1].license_id))
-        found = []
-        for share, license in saved:
-            named = [name for name in license.names if f" {name} " in words]
-            if named:
-                found.append((license.license_id, share, len(set(words.split()) - set(wording(license.text).split()))))
-                for name in named:
-                    words = words.replace(f" {name} ", " ")
-        return found
+        saved = [(x, 1 - len(c.compress(raw)) / alone, len(words - set(wording(x.text).split()))) for c, x in zip(self.primed, self.licenses)]
+        return sorted(saved, key=lambda s: (-s[1], s[0].license_id))
+
+    def named(self, text: str, start: int, end: int) -> tuple[set[str], int]:
+        """Ids of the licenses that the name at this place stands for, and where it ends."""
+        return {x.license_id for x, names in self.names if names.fullmatch(text, start, end)}, end
+
+    def blocks(self, text: str) -> Iterator[tuple[int, int, set[str]]]:
+        """Start and end of each sentence or line with names, and the licenses that it names; a name or text over several lines takes them all."""
+        start, end, ids = 0, -1, set()
+        for found in self.cue.finditer(text):
+            named, stop = self.named(text, *found.span())
+            if stop <= end:
+                ids |= named
+                continue
+            if ids:
+                yield start, end, ids
+            left = max(0, found.start() - BLOCK_CHARS)
+            start = max((x.end() for x in BREAK.finditer(text, left, found.start())), default=left)
+            start = min(max(start, end), found.start())
+            right = BREAK.search(text, stop, stop + BLOCK_CHARS)
+            end, ids = right.start() if right else min(len(text), stop + BLOCK_CHARS), named
+        if ids:
+            yield start, end, ids
+
+    def notices(self, text: str) -> Iterator[tuple[int, int, str, str, float, int]]:
+        """Start, length and text of each block with each license that it names, the best compressed first."""
+        for start, end, ids in self.blocks(text):
+            block = text[start:end]
+            for license, saved, other_words in self.ranked(block):
+                if license.license_id in ids:
+                    yield start, end - start, block, license.license_id, saved, other_words
 
 
 def scan_licenses(docs: DataFrame, licenses: tuple[License, ...] = LICENSES) -> DataFrame:
@@ -138,21 +195,17 @@ def scan_licenses(docs: DataFrame, licenses: tuple[License, ...] = LICENSES) ->
     ``block``, ``license_id``, ``saved`` (the share of the block's compressed size that
     the license's wording saves) and ``other_words`` (words that the wording lacks).
 
-    Blocks are lines that speak of licensing.  Each is compressed with every license's
-    wording as dictionary; licenses are tried from the largest saving on, and one counts
-    if the block has one of its names word for word, however little that saves in a long
-    line, so that versions and variants aren't mixed up.  Null and empty texts and texts without a notice give no rows.
+    Blocks are the sentences or lines around the licenses' names, which may themselves
+    run over line breaks.  Each block is compressed with every license's wording as
+    dictionary, which ranks the licenses; the exact words decide which of them count, so
+    that a short notice needs no least saving and versions aren't mixed up.  Null and empty texts and
+    texts without a notice give no rows.
     """
 
     def scan(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         recognizer = Recognizer(licenses)
         for part in parts:
-            rows = [
-                (doc_id, start, end - start, text[start:end], *found)
-                for doc_id, text in zip(part["doc_id"], part["text"])
-                for start, end in candidate_blocks(text)
-                for found in recognizer.recognize(text[start:end])
-            ]
+            rows = [(doc_id, *found) for doc_id, text in zip(part["doc_id"], part["text"]) for found in recognizer.notices(text)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "block", "license_id", "saved", "other_words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -251,6 +251,17 @@ def named_licenses(spark, texts: list[str]) -> list[set[str]]:
     return [{r["license_id"] for r in found if r["doc_id"] == i} for i in range(len(texts))]
 
 
+def test_license_names_are_found_over_line_breaks(spark):
+    texts = {
+        "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or": "GPL-3.0",
+        "modify it under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version 2\nof the License": "GPL-2.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "GPL-3.0",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "BSD-3-Clause",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "MIT",
+    }
+    assert named_licenses(spark, list(texts)) == [{x} for x in texts.values()]
+
+
 def test_short_license_notices_are_found_in_long_lines(spark):
     notices = {
         "Released under the MIT License.": "MIT",
