@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 CUE = r"(?i)licen[sc]e|licensing|copyleft|public domain|permission is hereby granted|redistribution and use|\bcc[ -](by|0)|\b(a|l)?gpl"
 #: How far a block reaches in lines or sentences longer than that, before and after the name.
 BLOCK_CHARS = 200
+#: How far the terms of a license text are read after its opening words.
+TERMS_CHARS = 4000
 
 
 class License(NamedTuple):
     """A license: the wording to compress with, and names of which a notice must have one.
 
     Names are regular expressions in which a space stands for whatever parts two words,
-    line breaks and comment signs included.
+    line breaks and comment signs included.  Licenses that open with the same words share
+    them as a name; ``terms`` is what the words from there on must match.
     """
 
     license_id: str
     text: str
     names: tuple[str, ...]
+    terms: str = ""
 
 
 def gnu_names(kind: str, short: str, version: int) -> tuple[str, ...]:
@@ -65,6 +69,13 @@ LICENSES = (
         f"Released under the MIT License. Licensed under the MIT License. {MIT_GRANT}, subject to the following conditions: The above copyright "
         "notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         ("mit license(?! 0)", "licensed under( the)? mit(?! 0| no attribution)", MIT_OPENING),
+        "^(?!.* furnished to do so (?!subject|provided))",
+    ),
+    License(
+        "MIT-0",
+        f"MIT No Attribution. Licensed under the MIT-0 License. {MIT_GRANT}.",
+        ("mit-0", "mit no attribution", MIT_OPENING),
+        "^(?=.* furnished to do so (?!subject|provided))",
     ),
     License(
         "Apache-2.0",
@@ -94,10 +105,24 @@ LICENSES = (
         "Licensed under the GNU Affero General Public License, version 3. This program is distributed under the terms of the AGPL.",
         gnu_names("affero ", "agpl", 3),
     ),
+    License(
+        "BSD-2-Clause",
+        f"Licensed under the BSD 2-Clause License. {BSD_CONDITIONS}",
+        ("bsd 2 clause", "(2|two) clause bsd", "simplified bsd license", BSD_OPENING),
+        "^(?=.* redistributions )(?!.* (neither the name|endorse or promote|all advertising materials))",
+    ),
     License(
         "BSD-3-Clause",
         f"Licensed under the BSD 3-Clause License. {BSD_CONDITIONS}{NO_ENDORSEMENT}",
         ("bsd 3 clause", "(3|three) clause bsd", "(new|modified) bsd license", BSD_OPENING),
+        "^(?!.* all advertising materials)((?=.* (neither the name|endorse or promote))|(?!.* redistributions ))",
+    ),
+    License(
+        "BSD-4-Clause",
+        f"Licensed under the BSD 4-Clause License. {BSD_CONDITIONS} All advertising materials mentioning features or use of this software must "
+        f"display the following acknowledgement.{NO_ENDORSEMENT}",
+        ("bsd 4 clause", "(4|four) clause bsd", BSD_OPENING),
+        "^(?=.* all advertising materials)",
     ),
     License(
         "MPL-2.0",
@@ -116,6 +141,7 @@ LICENSES = (
 )
 
 BREAK = re.compile(r"(?<=[.!?])\s|\n")
+TERMS_END = re.compile(r"(?i)(this|the)\s+software\s+is\s+provided|permission\s+is\s+hereby\s+granted|redistribution\s+and\s+use\s+in")
 
 
 def wording(text: str) -> str:
@@ -158,8 +184,15 @@ class Recognizer:
         return sorted(saved, key=lambda s: (-s[1], s[0].license_id))
 
     def named(self, text: str, start: int, end: int) -> tuple[set[str], int]:
-        """Ids of the licenses that the name at this place stands for, and where it ends."""
-        return {x.license_id for x, names in self.names if names.fullmatch(text, start, end)}, end
+        """Ids of the licenses that the name at this place stands for, and where their terms end."""
+        name = text[start:end]
+        alike = [x for x, names in self.names if names.fullmatch(name)]
+        if len(alike) == 1:
+            return {alike[0].license_id}, end
+        stop = TERMS_END.search(text, end, end + TERMS_CHARS)
+        stop = stop.start() if stop else min(len(text), end + TERMS_CHARS)
+        words = wording(text[start:stop])
+        return {x.license_id for x in alike if re.search(x.terms, words)}, start + len(text[start:stop].rstrip())
 
     def blocks(self, text: str) -> Iterator[tuple[int, int, set[str]]]:
         """Start and end of each sentence or line with names, and the licenses that it names; a name or text over several lines takes them all."""
@@ -198,7 +231,9 @@ def scan_licenses(docs: DataFrame, licenses: tuple[License, ...] = LICENSES) ->
     Blocks are the sentences or lines around the licenses' names, which may themselves
     run over line breaks.  Each block is compressed with every license's wording as
     dictionary, which ranks the licenses; the exact words decide which of them count, so
-    that a short notice needs no least saving and versions aren't mixed up.  Null and empty texts and
+    that a short notice needs no least saving and versions aren't mixed up.  Texts that
+    open alike (MIT and MIT-0, the BSD licenses) are told apart by their terms; of one
+    that stops at the opening, MIT or BSD-3-Clause is taken.  Null and empty texts and
     texts without a notice give no rows.
     """
 

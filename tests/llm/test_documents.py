@@ -275,6 +275,29 @@ def test_short_license_notices_are_found_in_long_lines(spark):
     assert named_licenses(spark, [" ".join(texts)]) == [set(notices.values())]
 
 
+def test_licenses_that_open_alike_are_told_apart_by_their_terms(spark):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice.\n\n2. Redistributions in binary form must reproduce the above copyright notice.\n\n"
+    )
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal "
+        "in the Software without restriction, and to permit persons to whom the Software is furnished to do so"
+    )
+    end = "THE SOFTWARE IS PROVIDED \"AS IS\"\n\n"
+    neither, advertising = "Neither the name of the holder nor the names of its contributors may be used.\n\n", "All advertising materials must display this.\n\n"
+    texts = {
+        bsd + end: "BSD-2-Clause",
+        bsd + neither + end: "BSD-3-Clause",
+        bsd + advertising + neither + end: "BSD-4-Clause",
+        mit + ".\n\n" + end: "MIT-0",
+        mit + ", subject to the following conditions: this notice shall be included.\n\n" + end: "MIT",
+    }
+    one_line = [text.replace("\n\n", " ") for text in texts]
+    assert named_licenses(spark, [*texts, *one_line]) == [{x} for x in texts.values()] * 2
+    assert named_licenses(spark, ["".join(texts)]) == [set(texts.values())]
+
+
 def test_empty_tables_give_no_rows(spark, vocabulary):
     empty = corpora.nothing(spark)
     labels = spark.createDataFrame([], "doc_id long, quality int")
