@@ -12,8 +12,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: What a license notice can't do without; documents without any of these are passed over.
-CUE = r"(?i)licen[sc]e|licensing|copyleft|public domain|permission is hereby granted|redistribution and use|\bcc[ -](by|0)|\b(a|l)?gpl"
 #: How far a block reaches in lines or sentences longer than that, before and after the name.
 BLOCK_CHARS = 200
 #: How far the terms of a license text are read after its opening words.
@@ -68,7 +66,7 @@ LICENSES = (
         "MIT",
         f"Released under the MIT License. Licensed under the MIT License. {MIT_GRANT}, subject to the following conditions: The above copyright "
         "notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-        ("mit license(?! 0)", "licensed under( the)? mit(?! 0| no attribution)", MIT_OPENING),
+        ("mit license(?! 0)", r"license[\"':=\x20]{1,6}mit(?! 0| no attribution)", "licensed under( the)? mit(?! 0| no attribution)", MIT_OPENING),
         "^(?!.* furnished to do so (?!subject|provided))",
     ),
     License(
@@ -142,6 +140,8 @@ LICENSES = (
 
 BREAK = re.compile(r"(?<=[.!?])\s|\n")
 TERMS_END = re.compile(r"(?i)(this|the)\s+software\s+is\s+provided|permission\s+is\s+hereby\s+granted|redistribution\s+and\s+use\s+in")
+#: An SPDX line's expression: identifiers joined by operators, maybe in brackets.
+SPDX = r"spdx-license-identifier:[\x20\t(]*[a-zA-Z0-9.+-]+([\x20\t)]+(and|or|with)[\x20\t(]+[a-zA-Z0-9.+-]+)*"
 
 
 def wording(text: str) -> str:
@@ -156,8 +156,8 @@ def any_of(names: Iterable[str]) -> str:
 
 
 def cue(licenses: tuple[License, ...]) -> str:
-    """What every notice matches."""
-    return "(?i)" + any_of(dict.fromkeys(name for x in licenses for name in x.names))
+    """What every document with a notice matches."""
+    return "(?i)" + any_of([SPDX, *dict.fromkeys(name for x in licenses for name in x.names)])
 
 
 class Recognizer:
@@ -165,6 +165,7 @@ class Recognizer:
 
     def __init__(self, licenses: tuple[License, ...]):
         self.licenses = licenses
+        self.by_id = {x.license_id.lower(): x for x in licenses}
         self.cue = re.compile(cue(licenses), re.ASCII)
         self.names = [(x, re.compile("(?i)" + any_of(x.names), re.ASCII)) for x in licenses]
         self.plain = self._compressor(None)
@@ -186,6 +187,9 @@ class Recognizer:
     def named(self, text: str, start: int, end: int) -> tuple[set[str], int]:
         """Ids of the licenses that the name at this place stands for, and where their terms end."""
         name = text[start:end]
+        if name[:5].lower() == "spdx-":
+            ids = (re.sub(r"(-only|-or-later|\+)?\.?$", "", x) for x in re.findall(r"[a-z0-9.+-]+", name.partition(":")[2].lower()))
+            return {self.by_id[x].license_id for x in ids if x in self.by_id}, end
         alike = [x for x, names in self.names if names.fullmatch(name)]
         if len(alike) == 1:
             return {alike[0].license_id}, end
@@ -245,4 +249,4 @@ def scan_licenses(docs: DataFrame, licenses: tuple[License, ...] = LICENSES) ->
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, block string, license_id string, saved double, other_words long"
-    return docs.where(F.col("text").rlike(CUE)).select("doc_id", "text").mapInPandas(scan, schema)
+    return docs.where(F.col("text").rlike(cue(licenses))).select("doc_id", "text").mapInPandas(scan, schema)

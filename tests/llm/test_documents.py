@@ -298,6 +298,19 @@ def test_licenses_that_open_alike_are_told_apart_by_their_terms(spark):
     assert named_licenses(spark, ["".join(texts)]) == [set(texts.values())]
 
 
+def test_every_license_is_found_by_its_identifier_and_its_names_alone(spark):
+    ids = [x.license_id for x in licenses.LICENSES]
+    assert named_licenses(spark, [f"// SPDX-License-Identifier: {x}\nint main() {{}}" for x in ids]) == [{x} for x in ids]
+    texts = {
+        "CC0 1.0 Universal": {"CC0-1.0"},
+        "MPL 2.0": {"MPL-2.0"},
+        '{"license": "MIT"}': {"MIT"},
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-3.0-or-later": {"MIT", "Apache-2.0", "GPL-3.0"},
+        "Covered by the GNU General Public License.\n\n2. How to install": set(),
+    }
+    assert named_licenses(spark, list(texts)) == list(texts.values())
+
+
 def test_empty_tables_give_no_rows(spark, vocabulary):
     empty = corpora.nothing(spark)
     labels = spark.createDataFrame([], "doc_id long, quality int")
