@@ -143,6 +143,19 @@ def _linked(most_bits: int):
     return of
 
 
+def _rooted(rows: DataFrame, most_bits: int) -> DataFrame:
+    """The distinct fingerprints of ``rows(doc_id, fingerprint)`` with their smallest doc_id, ``first_id``, and their group's ``root``."""
+    if not 0 <= most_bits <= MOST_BITS:
+        raise ValueError("the code finds pairs of up to 4 differing bits")
+    prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    keyed = prints.select("fingerprint").mapInArrow(_keyed, "key long, fingerprint long")
+    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_linked(most_bits), "a long, b long")
+    roots = connected(links)
+    return prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``most_bits`` (up to 4) bits.
 
@@ -155,16 +168,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
     the same doc_id are one document and join their groups.  Rows without a doc_id get
     a fingerprint and no group unless a row with an id is linked to them.
     """
-    if not 0 <= most_bits <= MOST_BITS:
-        raise ValueError("the code finds pairs of up to 4 differing bits")
     rows = saved(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")))
-    prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    keyed = prints.select("fingerprint").mapInArrow(_keyed, "key long, fingerprint long")
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_linked(most_bits), "a long, b long")
-    roots = connected(links)
-    members = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    members = _rooted(rows, most_bits)
     lowest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = members.join(lowest, "root").select(F.col("fingerprint").alias("_print"), "component_id")
     return rows.join(groups, rows["fingerprint"] == groups["_print"], "left").select(
@@ -175,11 +180,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents without their near-duplicates: of each group the one with the smallest doc_id stays.
 
-    Columns are those of ``docs``.  Of rows that share a doc_id one stays; rows without
-    a doc_id can't be told apart and all stay.
+    Columns are those of ``docs``.  Of rows in a group that share the smallest doc_id, the
+    text with the smallest hash stays, once; rows with one doc_id in different groups are
+    documents of their own.  Rows without a doc_id can't be told apart and all stay.
     """
-    kept = near_duplicates(docs, words, most_bits).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    nested = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"])
-    joined = nested.join(kept, F.col("doc_id") == F.col("_kept_id"), "left").where("_kept_id is not null or doc_id is null")
-    numbered = joined.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-    return numbered.where("_copy = 1 or doc_id is null").select("document.*")
+    text_hash = F.xxhash64(docs["text"])
+    rows = saved(docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(docs["text"], words).alias("fingerprint")))
+    groups = _rooted(rows, most_bits).select(F.col("fingerprint").alias("_print"), "root")
+    firsts = rows.where("doc_id is not null").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    kept = firsts.join(groups, F.col("fingerprint") == F.col("_print")).groupBy("root").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
+    nested = docs.where(docs["doc_id"].isNotNull()).select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"], text_hash.alias("_hash"))
+    joined = nested.join(kept, (F.col("doc_id") == F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")))
+    numbered = joined.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", "_hash").orderBy("_hash")))
+    return numbered.where("_copy = 1").select("document.*").unionAll(docs.where(docs["doc_id"].isNull()))

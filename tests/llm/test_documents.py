@@ -90,6 +90,13 @@ def test_one_document_of_each_group_stays(docs):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    one, other = corpora.prose(200, 1), corpora.prose(200, 2)
+    rows = [(7, one), (7, one), (7, other), (8, other), (None, one), (None, one)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter({(7, one): 1, (7, other): 1, (None, one): 2})
+
+
 def test_mix_meets_targets_and_repeats(docs):
     found = collected(mixing.mix_sources(docs))
     assert found == collected(mixing.mix_sources(docs)) or sorted(map(str, found)) == sorted(map(str, collected(mixing.mix_sources(docs))))
