@@ -31,8 +31,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 4096."""
-    return pack_documents(docs, read_vocabulary())
+    """Every document's token ids with their place in sequences of 4096."""
+    return pack_documents(docs, read_vocabulary(), with_ids=True)
 
 
 STAGES = [

@@ -1,0 +1,11 @@
+"""What the corpus pipeline's stages hand on."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_packed_sequences_hold_their_token_ids(spark):
+    docs = spark.createDataFrame([(1, "one short text"), (2, "another one")], "doc_id long, text string")
+    packed = corpus_pipeline.pack(spark, docs, "").collect()
+    assert len(packed) == 2 and all(len(r["ids"]) == r["length"] > 1 and r["ids"][-1] == 1 for r in packed)
