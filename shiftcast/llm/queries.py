@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.llm.chat import format_windows, read_back
+from shiftcast.llm.filter_audit import audit_filters
 from shiftcast.llm.licenses import scan_licenses
 from shiftcast.llm.mixing import mix_sources
 from shiftcast.llm.neighbours import best_matches
@@ -13,8 +16,11 @@ from shiftcast.llm.packing import pack_documents
 from shiftcast.llm.quality import score_quality
 from shiftcast.llm.sharding import shard_documents
 from shiftcast.llm.simhash import near_duplicates
+from shiftcast.llm.token_files import read_token_files, write_token_files
 from shiftcast.llm.tokens import length_histogram, read_vocabulary
 from shiftcast.llm.vectors import near_vectors
+from shiftcast.llm.whitening import whiten
+from shiftcast.session import work_path
 from shiftcast.sources.tables import read_table
 
 
@@ -68,3 +74,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary())
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus's token files, with a checksum of the ids read back."""
+    path = work_path(spark, "token_files", uuid.uuid4().hex)
+    write_token_files(read_table(spark, data_dir, "documents"), read_vocabulary(), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents in every order."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 largest whitened components of all embeddings."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
