@@ -5,47 +5,49 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftcast.llm.grouping import hash_bucket, saved, with_positions
-from shiftcast.llm.tokens import word_ids
+from shiftcast.llm.tokens import WordIds, word_ids
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 RANK_BITS = 44
+TOKENS_PER_BATCH = 1_000_000
 
 
 def _pieces(vocabulary: str, size: int, with_ids: bool):
+    """Cuts documents into pieces; batches end once they hold ``TOKENS_PER_BATCH`` tokens, so that long texts don't add up."""
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+
+    def cut(batch: pa.RecordBatch, words: WordIds) -> Iterator[tuple]:
+        for row, text in enumerate(batch.column(1)):
+            whole = words.of(text.as_py()) + end
+            for piece, at in enumerate(range(0, len(whole), 4 * size)):
+                part = whole[at : at + 4 * size]
+                yield row, piece, size * piece, len(part) // 4, zlib.crc32(part), *[np.frombuffer(part, "<i4")] * with_ids
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(vocabulary)
         for batch in batches:
-            rows, pieces, lengths, sums, ids = [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                whole = words.of(text.as_py()) + end
-                for piece, at in enumerate(range(0, len(whole), 4 * size)):
-                    part = whole[at : at + 4 * size]
-                    rows.append(row)
-                    pieces.append(piece)
-                    lengths.append(len(part) // 4)
-                    sums.append(zlib.crc32(part))
-                    if with_ids:
-                        ids.append(np.frombuffer(part, "<i4"))
-            out = [
-                batch.column(0).take(pa.array(rows, pa.int64())),
-                pa.array(pieces, pa.int32()),
-                pa.array([size * p for p in pieces], pa.int64()),
-                pa.array(lengths, pa.int64()),
-                pa.array(sums, pa.int64()),
-            ]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                out, names = [*out, pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(out, names)
+            pieces, held = cut(batch, words), 0
+            kept: list[tuple] = []
+            for piece in chain(pieces, [None]):
+                if kept and (piece is None or held >= TOKENS_PER_BATCH):
+                    row, number, *longs = map(list, zip(*kept))
+                    ids = [pa.array(longs.pop(), pa.list_(pa.int32()))] if with_ids else []
+                    columns = [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), *(pa.array(x, pa.int64()) for x in longs), *ids]
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    kept, held = [], 0
+                if piece:
+                    kept.append(piece)
+                    held += piece[3]
 
     return of
 
@@ -147,14 +149,21 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     token ``ids`` themselves if asked for.  Only the count of pieces per length, at
     most ``size`` numbers, is planned on the driver.
 
+    Pieces are ranked and placed without their ids, which join them afterwards.
+
     Null and empty texts become a piece with the closing token alone.  Repeated rows
     and null ids are packed like any other; no documents give no rows.
     """
-    of_ids = ", ids array<int>" if with_ids else ""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long{of_ids}"
-    pieces = saved(docs.select("doc_id", "text").mapInArrow(_pieces(vocabulary, size, with_ids), schema))
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    bucketed = pieces.withColumn("_bucket", hash_bucket(sum(counts.values()), "doc_id", "piece"))
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    cut = docs.select("doc_id", "text").mapInArrow(_pieces(vocabulary, size, with_ids), f"{schema}{', ids array<int>' * with_ids}")
+    if with_ids:
+        cut = saved(cut.withColumn("_row", F.monotonically_increasing_id()))
+        narrow, schema = cut.drop("ids"), f"{schema}, _row long"
+    else:
+        narrow = cut = saved(cut)
+    counts = {row["length"]: row["count"] for row in narrow.groupBy("length").count().collect()}
+    bucketed = narrow.withColumn("_bucket", hash_bucket(sum(counts.values()), "doc_id", "piece"))
     ranked = with_positions(bucketed, ["length"], ["_bucket"], ["doc_id", "piece", "ids_crc32"], "rank").drop("_bucket")
-    return ranked.mapInArrow(_placed(plan_sequences(counts, size)), f"{schema}, sequence_id long, offset long")
+    placed = ranked.mapInArrow(_placed(plan_sequences(counts, size)), f"{schema}, sequence_id long, offset long")
+    return placed.join(cut.select("_row", "ids"), "_row").drop("_row") if with_ids else placed
