@@ -67,10 +67,12 @@ def test_every_order_removes_what_a_plain_run_removes(spark):
 @pytest.mark.parametrize("most_words", [60, 4_000_000])
 def test_the_matrix_holds_every_word_count_under_common_numbers(spark, monkeypatch, most_words):
     monkeypatch.setattr(T, "WORDS_PER_SHARD", most_words)
+    monkeypatch.setattr(T, "WORDS_PER_BUCKET", most_words)
     rows = [(i, r[1]) for i, r in enumerate(made_documents())]
     matrix = T.term_matrix(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), ["doc_id"])
     words = {r["number"]: bytes(r["word"]) for r in matrix.words.collect()}
-    assert sorted(words) == list(range(len(words))) and len(set(words.values())) == len(words)
+    assert len(set(words.values())) == len(words) == matrix.words.count()
+    assert max(words) < (len(words) if most_words > 60 else 2 * len(words) + 200)
     counts = {}
     for shard in matrix.shards.collect():
         for row, start, end in zip(shard["rows"], [0, *shard["ends"]], shard["ends"]):
