@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.llm.tokens import word_ids
@@ -116,27 +116,33 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
     in_order.mapInArrow(_blocks(vocabulary), schema).write.parquet(path)
 
 
-def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            start, width, count, low_bits, *packed = (batch.column(c)[row].as_py() for c in ("start", "width", "documents", "low_bits", "upper", "lower", "samples"))
-            ends = Boundaries(count, low_bits, *packed).all()
-            ids = np.frombuffer(batch.column("ids")[row].as_buffer(), f"<{width}").astype("<u4")
-            starts = np.concatenate(([0], ends[:-1]))
-            whole = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer((4 * np.append(starts, ends[-1])).astype(np.int32)), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_ids")[row].values, pa.array(start + starts), pa.array(ends - starts), whole], ["doc_id", "start", "n_tokens", "ids"]
-            )
+def _documents(before: dict[int, int]):
+    """Takes blocks apart; ``before`` has the number of ids before each part."""
+
+    def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part, start, width, count, low_bits, *packed = (batch.column(c)[row].as_py() for c in ("part", "start", "width", "documents", "low_bits", "upper", "lower", "samples"))
+                ends = Boundaries(count, low_bits, *packed).all()
+                ids = np.frombuffer(batch.column("ids")[row].as_buffer(), f"<{width}").astype("<u4")
+                starts = np.concatenate(([0], ends[:-1]))
+                whole = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer((4 * np.append(starts, ends[-1])).astype(np.int32)), pa.py_buffer(ids)])
+                place = pa.array(before[part] + start + starts)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[row].values, place, pa.array(ends - starts), whole], ["doc_id", "start", "n_tokens", "ids"])
+
+    return of
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of files written by :func:`write_token_files`, one row each: ``doc_id``, ``start`` (all
-    ids before it in the whole array), ``n_tokens`` and ``ids`` as little-endian 32-bit numbers."""
+    ids before it in the whole array), ``n_tokens`` and ``ids`` as little-endian 32-bit numbers.
+
+    Of each part, which one task has written, one number reaches the driver.
+    """
     blocks = spark.read.parquet(path)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))
-    parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    placed = blocks.join(parts, "part").withColumn("start", F.col("start") + F.col("before"))
+    before, total = {}, 0
+    for row in blocks.groupBy("part").agg(F.sum("tokens").alias("tokens")).orderBy("part").collect():
+        before[row["part"]] = total
+        total += row["tokens"]
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    columns = ["start", "width", "documents", "ids", "low_bits", "upper", "lower", "samples", "doc_ids"]
-    return placed.select(*columns).mapInArrow(_documents, f"doc_id {kind}, start long, n_tokens long, ids binary")
+    return blocks.mapInArrow(_documents(before), f"doc_id {kind}, start long, n_tokens long, ids binary")

@@ -15,7 +15,10 @@ from tokenizers import Tokenizer
 from shiftcast.llm.grouping import saved
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-MOST_WORDS_KEPT = 1_000_000
+#: A worker keeps the ids of at most twice as many words of up to so many characters: some 100 MB, 300 MB at most.
+MOST_WORDS_KEPT = 250_000
+LONGEST_WORD_KEPT = 64
+CLOSING_MARKS = ".,!;:?%&$#*"
 LENGTHS_PER_BLOCK = 1024
 
 
@@ -31,27 +34,65 @@ class WordIds(dict):
     Holds for vocabularies that drop white space, lower-case and keep letters apart
     from punctuation: there a text's ids are those of its words in a row.  Words that
     differ only in ASCII capitals or in closing punctuation share their encoding.
+
+    Once ``MOST_WORDS_KEPT`` words are held they are set aside, and those asked for
+    again come back, so that rare words go and frequent ones stay.  Long words, as a
+    text without spaces is one, are encoded anew each time.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self._encode = Tokenizer.from_str(vocabulary).encode
+        self._aside: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,!;:?%&$#*")
-        if word.isascii() and (lower := word.lower()) != word and "<|" not in word:
-            ids = self[lower]
-        elif stem and stem != word and stem[-1].lower()[-1].isalnum():
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    @staticmethod
+    def _stem(word: str) -> str:
+        """What of a word has to be encoded: ASCII in lower case, without closing marks after a letter or digit."""
+        if word.isascii() and "<|" not in word:
+            word = word.lower()
+        stem = word.rstrip(CLOSING_MARKS)
+        return stem if stem and stem[-1].lower()[-1].isalnum() else word
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
         if len(self) >= MOST_WORDS_KEPT:
+            self._aside = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_WORD_KEPT:
+            return self._ids(word)
+        if word in self._aside:
+            return self._keep(word, self._aside[word])
+        stem = self._stem(word)
+        if len(stem) < len(word):
+            return self._keep(word, self[stem] + self[word[len(stem) :]])
+        return self._keep(word, self._ids(word) if stem == word else self[stem])
+
+    def _ids(self, word: str) -> bytes:
+        return np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode those words together that are new, which takes half the time of one after another."""
+        new = {self._stem(w) for w in set(words) if w not in self and w not in self._aside and len(w) <= LONGEST_WORD_KEPT}
+        new = [w for w in new if w and w not in self and w not in self._aside and "<|" not in w]
+        if len(new) < 2:
+            return
+        found = self._encode(" ".join(new), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in new])
+        cuts = 4 * np.searchsorted([start for start, _ in found.offsets], ends)
+        ids, first = np.array(found.ids, "<u4").tobytes(), 0
+        for word, cut in zip(new, cuts.tolist()):
+            self._keep(word, ids[first:cut])
+            first = cut
+
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        if not text:
+            return b""
+        words = text.replace("\n", " ").split(" ")
+        self._learn(words)
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shiftcast.llm import licenses, mixing, packing, quality, sharding, simhash
-from shiftcast.llm.tokens import length_histogram, read_vocabulary, word_ids
+from shiftcast.llm.tokens import WordIds, length_histogram, read_vocabulary, word_ids
 from tests.llm import corpora
 
 
@@ -177,6 +177,15 @@ def test_word_by_word_ids_equal_those_of_whole_texts(vocabulary):
         assert ids == encode(text, add_special_tokens=False).ids, text[:50]
 
 
+def test_texts_without_spaces_do_not_fill_the_cache(vocabulary):
+    words = WordIds(vocabulary)
+    for i in range(50):
+        assert len(words.of(f"{i}x" * 2000)) > 4
+    assert not words
+    words.of(corpora.prose(500, 1))
+    assert 0 < len(words) <= 500 and max(map(len, words)) <= 64
+
+
 def test_length_histogram_answers_every_limit(docs, vocabulary):
     encode = Tokenizer.from_str(vocabulary).encode
     lengths = [len(encode(r[1] or "", add_special_tokens=False).ids) for r in corpora.rows()]
