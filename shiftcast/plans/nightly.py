@@ -29,7 +29,7 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     1. Clean the other raw tables and write them with their audit.
     2. Merge orders that arrived since the last run into the cleaned order
        state and the hourly demand table (see :class:`OrderStateStore`); only
-       the id blocks and dates they touch are rewritten.
+       the id blocks in which they change something are rewritten.
     3. Refit the shared forest on all demand and save it.
     4. Forecast and staff next week for every place; write the schedule if it is
        valid, else fail and leave the earlier one.
@@ -60,8 +60,8 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
         written += cleaning.result()
     # The store's tables are the published order state and demand: no second copy.
     demand = store.demand()
-    written.append(("current_orders", os.path.join(store.root, "state")))
-    written.append(("hourly_demand", os.path.join(store.root, "demand")))
+    written.append(("current_orders", store.path("state")))
+    written.append(("hourly_demand", store.path("counts")))
 
     fitted = M.fit_demand_model(demand_features(demand))
     model_path = os.path.join(out_dir, "model")

@@ -21,12 +21,10 @@ def start_demand_stream(
     """Stream the order table at ``source`` (one file or a folder of part files)
     into the order state and demand tables under ``root``.
 
-    Every micro-batch is merged with :meth:`OrderStateStore.apply` under the
-    stream's own batch id.  The source offsets and commits live in the stream
-    checkpoint next to the tables, so a restarted query resumes after the last
-    committed batch, and a batch the engine repeats after a failure finds its
-    commit record and is skipped.  No watermark is set: an order that arrives
-    days late still counts.
+    Every micro-batch is merged by :meth:`OrderStateStore.merge`.  Progress lies in the
+    stream's own checkpoint next to the tables, so a restarted query goes on where it
+    stopped; a batch that Spark repeats after a failure changes nothing.  No watermark
+    is set: an order that arrives days late still counts.
     """
     store = OrderStateStore(spark, root)
     # A stream takes a plain path for a folder; as a pattern it may be one file too.
@@ -38,7 +36,7 @@ def start_demand_stream(
     )
 
     def merge(batch_df, batch_id: int) -> None:
-        store.apply(batch_df, int(batch_id))
+        store.merge(batch_df)
 
     writer = arriving.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(root, "_stream"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
