@@ -159,26 +159,26 @@ class EpochColumnStats:
 
 
 def epoch_column_stats(df: DataFrame, candidates: list[str] | None = None) -> list[EpochColumnStats]:
-    """One aggregate over every candidate column: numeric count, min and max.
+    """Statistics of every candidate column (see :func:`table_stats`)."""
+    return table_stats(df, candidates)[1]
+
+
+def table_stats(df: DataFrame, candidates: list[str] | None = None) -> tuple[int, list[EpochColumnStats]]:
+    """One aggregate over the table: its rows, and the numeric count, min and max of every candidate column.
 
     The whole column decides (not a sample), so a single out-of-range value
     anywhere blocks conversion.  Text that is not a number is ignored.
     """
     if candidates is None:
         candidates = epoch_candidates(df)
-    if not candidates:
-        return []
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for i, name in enumerate(candidates):
         v = numeric_value(F.col(f"`{name}`"), types[name])
         v = F.when(~F.isnan(v), v)
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs).collect()[0]
-    return [
-        EpochColumnStats(name, int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"])
-        for i, name in enumerate(candidates)
-    ]
+    return row["rows"], [EpochColumnStats(name, int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"]) for i, name in enumerate(candidates)]
 
 
 def detect_epoch_columns(df: DataFrame) -> list[str]:
@@ -289,6 +289,7 @@ class CleanPlan:
     prepared: DataFrame  # after rules 1-4
     dropped_columns: list[str] = field(default_factory=list)
     converted_columns: list[str] = field(default_factory=list)
+    rows: int | None = None  # of the raw table, where its columns were tested
 
 
 def prepare_table(df: DataFrame, extra_sensitive=(), epoch_columns: list[str] | None = None) -> CleanPlan:
@@ -296,11 +297,13 @@ def prepare_table(df: DataFrame, extra_sensitive=(), epoch_columns: list[str] |
     named = normalize_columns(df)
     dropped = sensitive_columns(named, extra_sensitive)
     kept = clean_values(named.drop(*dropped))
+    rows = None
     if epoch_columns is None:
-        epoch_columns = detect_epoch_columns(kept)
+        rows, stats = table_stats(kept)
+        epoch_columns = [s.column_name for s in stats if s.converted]
     converted = [c for c in epoch_columns if c in kept.columns]
     prepared = convert_epoch_columns(kept, converted, guard=False)
-    return CleanPlan(list(df.columns), prepared, sorted(dropped), sorted(converted))
+    return CleanPlan(list(df.columns), prepared, sorted(dropped), sorted(converted), rows)
 
 
 def finish_table(prepared: DataFrame, key: str = "id", version: str = "updated") -> DataFrame:

@@ -15,6 +15,7 @@ from shiftcast.functions.calendar import day_name, day_of_week
 from shiftcast.functions.epoch import EPOCH_MAX_SECONDS, utc_date_of_seconds, utc_hour_of_seconds
 from shiftcast.functions.staffing import round_half_even
 from shiftcast.operators.cleaning import clean_values, columns_deciding, finish_table, normalize_columns, sensitive_columns
+from shiftcast.sources.sinks import replace_table
 
 DEMAND_SCHEMA = "place_id BIGINT, date DATE, hour INT, weekday STRING, orders BIGINT"
 
@@ -87,7 +88,7 @@ def write_demand(demand: DataFrame, path: str) -> None:
     Rows are grouped by date first so each date lands in few files, and a large
     date is split over tasks; later jobs prune to the dates they need.
     """
-    demand.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
+    replace_table(demand.hint("rebalance", "date"), path, partition_by=["date"])
 
 
 def read_demand(spark, path: str) -> DataFrame:

@@ -16,44 +16,52 @@ def demand_features(demand: DataFrame) -> DataFrame:
     return with_calendar_features(demand)
 
 
-def _first_reaching(counts: DataFrame, order_col: str, target: int):
-    """In ``counts`` (one row per ``order_col`` value with a ``n`` column), the
-    first value whose running total reaches ``target``, and the rows before it."""
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = (
-        counts.withColumn("_cum", F.sum("n").over(w))
-        .where(F.col("_cum") >= target)
-        .orderBy(order_col)
-        .select(order_col, (F.col("_cum") - F.col("n")).alias("_before"))
-        .first()
-    )
-    return row[0], int(row[1])
+#: Accuracy of the sketch that brackets the cut: the bracket holds some thousandths of a day's rows.
+SKETCH_SIZE = 4000
+SKETCH_ERROR = 0.002
+
+
+def _place_bracket(on_date: DataFrame, wanted: int, rows: int, error: float) -> tuple[int, int]:
+    """Place ids between which row ``wanted`` of ``rows`` most likely lies, in order of place, from a sketch of their ranks."""
+    sketch = on_date.agg(F.expr(f"kll_sketch_agg_bigint(place_id, {SKETCH_SIZE})").alias("sketch"))
+    ranks = [min(1.0, max(0.0, wanted / rows + sign * error)) for sign in (-1, 1)]
+    return tuple(sketch.select(*[F.expr(f"kll_sketch_get_quantile_bigint(sketch, {rank}D)") for rank in ranks]).first())
+
+
+def _row_in_bracket(on_date: DataFrame, wanted: int, low: int, high: int):
+    """The (place_id, hour) of row ``wanted`` in order of both, or None if it lies outside the bracket.
+
+    Rows below the bracket are only counted, together; those inside are counted per slot.
+    """
+    inside = F.col("place_id") >= low
+    slots = on_date.where(F.col("place_id") <= high).groupBy(F.when(inside, F.struct("place_id", "hour")).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    so_far = F.sum("n").over(Window.orderBy(F.col("slot").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
+    row = slots.withColumn("so_far", so_far).where(F.col("so_far") >= wanted).orderBy("so_far").first()
+    return None if row is None else row["slot"]
 
 
-def train_cutoff(demand: DataFrame, n_train: int):
-    """The (date, place_id, hour) key of the last training row, or None.
+def train_cutoff(demand: DataFrame, train_share: float):
+    """The (date, place_id, hour) key of the last training row, or None if there is none.
 
-    Rows are ordered by date, place_id, hour.  Instead of a global sort, the
-    cut is narrowed down by running totals over small counts: per date (one row
-    per calendar day), then on the boundary date per range of place ids, 16 bits
-    of the id at a time, then the hours of the boundary place.  No step sees
-    more than 65,536 counts, and only scalars reach the driver.
+    Rows are ordered by date, place_id, hour.  Instead of a global sort, counts per date
+    give the cut's date, a sketch of that day's place ids brackets the cut, and only the
+    slots inside the bracket are counted: three scans.  Should the sketch have missed the
+    cut, which is rare, the bracket is widened until it holds it, so the cut is exact.
     """
-    if n_train <= 0:
+    per_date = sorted(demand.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect())
+    wanted = math.floor(sum(row["n"] for row in per_date) * train_share)
+    if wanted <= 0:
         return None
-    per_date = demand.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
-    cut_date, before = _first_reaching(per_date, "date", n_train)
+    for cut_date, rows in per_date:
+        if wanted <= rows:
+            break
+        wanted -= rows
     on_date = demand.where(F.col("date") == F.lit(cut_date))
-    remaining = n_train - before
-    within = on_date
-    for bits in (48, 32, 16, 0):
-        id_range = F.shiftright(F.col("place_id").cast("long"), bits)
-        per_range = within.groupBy(id_range.alias("id_range")).agg(F.count(F.lit(1)).alias("n"))
-        cut_place, before = _first_reaching(per_range, "id_range", remaining)
-        remaining -= before
-        within = within.where(id_range == cut_place)
-    cut_hour = within.select("hour").orderBy("hour").limit(remaining).agg(F.max("hour")).first()[0]
-    return cut_date, cut_place, int(cut_hour)
+    error, slot = SKETCH_ERROR, None
+    while slot is None:
+        slot = _row_in_bracket(on_date, wanted, *_place_bracket(on_date, wanted, rows, error))
+        error *= 8
+    return cut_date, slot["place_id"], slot["hour"]
 
 
 def _not_after(cut) -> Column:
@@ -66,9 +74,7 @@ def chronological_split(demand: DataFrame, test_size: float = 0.2) -> DataFrame:
     """Label the first floor(n * (1 - test_size)) rows by (date, place_id, hour)
     'train' and the rest 'test'.  The cut is by row count, so one date may fall
     on both sides; the count is exact for any partitioning."""
-    n = demand.count()
-    n_train = int(math.floor(n * (1 - test_size)))
-    cut = train_cutoff(demand, n_train)
+    cut = train_cutoff(demand, 1 - test_size)
     split = F.lit("test") if cut is None else F.when(_not_after(cut), "train").otherwise("test")
     return demand.withColumn("split", split)
 

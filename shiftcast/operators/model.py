@@ -43,8 +43,9 @@ class ForestSettings:
     feature_subset: str = "all"
     subsampling_rate: float = 0.5
     min_instances: int = 10
-    # Always as many parts, so that the fitted forest doesn't depend on the cluster.
-    parts: int = 32
+    # The number of parts follows from the rows, so that the fitted forest doesn't depend on the cluster.
+    least_parts: int = 32
+    rows_per_part: int = 100_000
     # Memory for split statistics per pass: more nodes per pass means fewer
     # passes over the data for deep trees.
     max_memory_mb: int = 2048
@@ -78,7 +79,7 @@ def forest_pipeline(settings: ForestSettings = DEFAULT_FOREST) -> Pipeline:
 
 
 def _model_input(df: DataFrame, parts: int) -> DataFrame:
-    """Feature and label columns in a fixed number of parts and a fixed order.
+    """Feature and label columns in the given number of parts and a fixed order.
 
     Bootstrap samples are drawn per part in row order: the same rows give the
     same forest however the input was partitioned.
@@ -88,8 +89,15 @@ def _model_input(df: DataFrame, parts: int) -> DataFrame:
 
 
 def fit_demand_model(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> PipelineModel:
-    """Fit the forest of ``orders`` on the nine inputs of ``features``."""
-    return forest_pipeline(settings).fit(_model_input(features, settings.parts))
+    """Fit the forest of ``orders`` on the nine inputs of ``features``.
+
+    The rows are dealt to tasks by hash, more tasks the more rows there are.  Without
+    any rows the forest expects no orders anywhere.
+    """
+    rows = features.count()
+    if not rows:
+        features = features.sparkSession.range(100).select(*[F.lit(0).alias(c) for c in (*MODEL_FEATURES, "orders")])
+    return forest_pipeline(settings).fit(_model_input(features, max(settings.least_parts, -(-rows // settings.rows_per_part))))
 
 
 def raw_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:

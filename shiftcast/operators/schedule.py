@@ -20,6 +20,7 @@ from shiftcast.functions.calendar import (
     with_calendar_features,
 )
 from shiftcast.functions.staffing import DEFAULT_POLICY, StaffingPolicy, policy_staff
+from shiftcast.sources.sinks import replace_table
 
 GRID_COLUMNS = (
     "place_id", "date", "hour", "day_of_week", "day_of_month", "month", "week_of_year",
@@ -175,5 +176,5 @@ def publish_schedule(schedule: DataFrame, path: str, policy: StaffingPolicy = DE
     if bad:
         report.unpersist()
         raise ScheduleRejected(f"schedule invalid for places {[r[0] for r in bad]}")
-    schedule.write.mode("overwrite").partitionBy("date").parquet(path)
+    replace_table(schedule, path, partition_by=["date"])
     return report

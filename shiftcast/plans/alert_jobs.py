@@ -9,6 +9,7 @@ from shiftcast.operators import model as M
 from shiftcast.operators import schedule as S
 from shiftcast.plans import inputs
 from shiftcast.session import work_path
+from shiftcast.sources.sinks import replace_table
 
 
 def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def staffing_alerts_job(spark: SparkSession, data_dir: str, out_path: str | None
     """Write the ranked alert feed of every place's schedule, with the text
     planners read, replacing the previous run's; return the feed's rows."""
     out_path = out_path or work_path(spark, "alert_feed")
-    A.with_alert_text(alert_feed(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    replace_table(A.with_alert_text(alert_feed(spark, data_dir)), out_path)
     return spark.read.parquet(out_path).select(*A.ALERT_COLUMNS, "alert_rank")
 
 

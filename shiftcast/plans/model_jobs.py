@@ -11,6 +11,7 @@ from shiftcast.operators import features as Fe
 from shiftcast.operators import model as M
 from shiftcast.plans import inputs
 from shiftcast.session import work_path
+from shiftcast.sources.sinks import replace_table
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +68,14 @@ def train_evaluate_demand_model(spark: SparkSession, data_dir: str, out_dir: str
     out_dir = out_dir or work_path(spark, "evaluation")
     settings = M.DEFAULT_FOREST
     scored_path = os.path.join(out_dir, "scored_holdout")
-    score_holdout(spark, data_dir).write.mode("overwrite").parquet(scored_path)
+    replace_table(score_holdout(spark, data_dir), scored_path)
     scored = spark.read.parquet(scored_path)
-    E.residual_histogram(scored, 50).write.mode("overwrite").parquet(os.path.join(out_dir, "residual_histogram"))
-    feature_importance(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "feature_importance"))
+    replace_table(E.residual_histogram(scored, 50), os.path.join(out_dir, "residual_histogram"))
+    replace_table(feature_importance(spark, data_dir), os.path.join(out_dir, "feature_importance"))
     report = E.evaluation_report(
         Fe.split_summary(inputs.split(spark, data_dir)), scored, settings.num_trees, settings.max_depth, settings.n_features
     )
     report_path = os.path.join(out_dir, "report")
-    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    replace_table(report.coalesce(1), report_path)
     return spark.read.parquet(report_path).select(*E.EVALUATION_REPORT_COLUMNS)
 

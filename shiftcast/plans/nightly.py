@@ -15,6 +15,7 @@ from shiftcast.operators import rollups as R
 from shiftcast.operators import schedule as S
 from shiftcast.operators.features import demand_features
 from shiftcast.session import ensure_checkpoint_dir, work_path
+from shiftcast.sources.sinks import replace_table
 from shiftcast.sources.tables import load_catalog
 from shiftcast.streaming.order_state import OrderStateStore
 
@@ -46,7 +47,7 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     def clean_catalog() -> list[tuple[str, str]]:
         audit = catalog.per_table(lambda n, df: catalog.clean_and_write(spark, n, df, os.path.join(out_dir, "cleaned", n)), tables)
         audit_path = os.path.join(out_dir, "cleaned", "_audit")
-        spark.createDataFrame(audit, catalog.AUDIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(audit_path)
+        replace_table(spark.createDataFrame(audit, catalog.AUDIT_SCHEMA).coalesce(1), audit_path)
         return [(f"cleaned/{n}", os.path.join(out_dir, "cleaned", n)) for n in tables] + [("cleaned/_audit", audit_path)]
 
     # Cleaning the other tables and merging the new orders are independent, so
@@ -71,13 +72,13 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
     schedule_path = os.path.join(out_dir, "schedule")
     S.publish_schedule(schedule, schedule_path).unpersist()
     written.append(("schedule", schedule_path))
-    schedule = spark.read.parquet(schedule_path).select(*S.SCHEDULE_COLUMNS)
+    schedule = spark.read.schema(schedule.schema).parquet(schedule_path).select(*S.SCHEDULE_COLUMNS)
 
     daily_path = os.path.join(out_dir, "daily_summary")
-    R.daily_summary(schedule).write.mode("overwrite").parquet(daily_path)
+    replace_table(R.daily_summary(schedule), daily_path)
     written.append(("daily_summary", daily_path))
     alerts_path = os.path.join(out_dir, "alert_feed")
-    A.alert_feed(A.daily_profile(schedule)).write.mode("overwrite").parquet(alerts_path)
+    replace_table(A.alert_feed(A.daily_profile(schedule)), alerts_path)
     written.append(("alert_feed", alerts_path))
 
     counts = {"hourly_demand": demand.count(), "current_orders": store.state().count()}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftcast.operators import replan as P
 from shiftcast.plans import inputs
 from shiftcast.session import work_path
+from shiftcast.sources.sinks import replace_table
 from shiftcast.sources.tables import read_table
 
 
@@ -37,9 +38,9 @@ def disruption_replanning(spark: SparkSession, data_dir: str, out_dir: str | Non
     the per-request summary with its advice line, and return the summary."""
     out_dir = out_dir or work_path(spark, "replanning")
     schedule, requests = _args(spark, data_dir)
-    P.invalid_requests(requests).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    P.replan_changes(schedule, requests).write.mode("overwrite").parquet(os.path.join(out_dir, "changes"))
+    replace_table(P.invalid_requests(requests), os.path.join(out_dir, "quarantine"))
+    replace_table(P.replan_changes(schedule, requests), os.path.join(out_dir, "changes"))
     summary_path = os.path.join(out_dir, "summary")
     summary = P.replan_summary(schedule, requests)
-    P.with_replan_advice(summary, requests).write.mode("overwrite").parquet(summary_path)
+    replace_table(P.with_replan_advice(summary, requests), summary_path)
     return spark.read.parquet(summary_path).select(*summary.columns)

@@ -19,7 +19,7 @@ from shiftcast.operators.features import demand_features
 from shiftcast.plans import inputs
 from shiftcast.plans.model_jobs import train_evaluate_demand_model
 from shiftcast.session import ensure_checkpoint_dir, folder_tag, work_path
-from shiftcast.sources.sinks import export_daily, export_schedule, write_tables
+from shiftcast.sources.sinks import export_daily, export_schedule, replace_table, write_tables
 from shiftcast.sources.tables import read_table
 
 
@@ -84,9 +84,9 @@ def weekly_staffing_plan(spark: SparkSession, data_dir: str, out_dir: str | None
     grid = S.forecast_grid(demand, places=places)
     schedule = S.build_schedule(M.predict_demand(inputs.model(spark, data_dir, "train"), grid))
     sched_path = os.path.join(out_dir, "schedule")
-    schedule.write.mode("overwrite").parquet(sched_path)
+    replace_table(schedule, sched_path)
     written = spark.read.parquet(sched_path).select(*S.SCHEDULE_COLUMNS)
-    R.daily_summary(written).write.mode("overwrite").parquet(os.path.join(out_dir, "daily_summary"))
+    replace_table(R.daily_summary(written), os.path.join(out_dir, "daily_summary"))
     write_tables({"schedule_csv": export_schedule(written, pad_hour=True), "daily_csv": export_daily(written)}, out_dir, fmt="csv")
     train_evaluate_demand_model(spark, data_dir, os.path.join(out_dir, "evaluation"))
     return written
@@ -98,8 +98,8 @@ def forecast_all_places(spark: SparkSession, data_dir: str, out_path: str | None
     out_path = out_path or work_path(spark, "forecast_schedule")
     demand = inputs.demand(spark, data_dir)
     schedule = S.build_schedule(M.predict_demand(inputs.model(spark, data_dir, "all"), S.forecast_grid(demand)))
-    schedule.write.mode("overwrite").partitionBy("date").parquet(out_path)
-    return spark.read.parquet(out_path).select(*S.SCHEDULE_COLUMNS)
+    replace_table(schedule, out_path, partition_by=["date"])
+    return spark.read.schema(schedule.schema).parquet(out_path).select(*S.SCHEDULE_COLUMNS)
 
 
 
@@ -141,10 +141,11 @@ def answer_planning_requests(spark: SparkSession, data_dir: str, saved_model: st
 
 def staffing_backtest(spark: SparkSession, data_dir: str, warnings_path: str | None = None, days: int = 7) -> DataFrame:
     """Plan the last ``days`` known days from earlier demand alone and compare the staff with
-    what the actual orders required; slots short of staff are written as a table of warnings."""
+    what the actual orders required; slots short of staff are written as a table of warnings.
+    Without any demand there are no rows."""
     actual = inputs.replay_schedule(spark, data_dir).withColumnsRenamed({"predicted_orders": "actual_orders", "staff_needed": "required_staff"})
     demand = inputs.demand(spark, data_dir)
-    last = S.last_demand_date(demand)
+    last = S.last_demand_date(demand) or dt.date(1970, 1, 8)
     start = last - dt.timedelta(days=days - 1)
     fitted = M.fit_demand_model(demand_features(demand.where(F.col("date") < F.lit(start))))
     planned = S.build_schedule(M.predict_demand(fitted, S.forecast_grid(demand, start, days))).withColumnRenamed("staff_needed", "planned_staff")
@@ -155,5 +156,5 @@ def staffing_backtest(spark: SparkSession, data_dir: str, warnings_path: str | N
     )
     ensure_checkpoint_dir(spark)
     compared = compared.checkpoint()
-    compared.where("shortage > 0").write.mode("overwrite").parquet(warnings_path or work_path(spark, "understaffing_warnings", folder_tag(data_dir)))
+    replace_table(compared.where("shortage > 0"), warnings_path or work_path(spark, "understaffing_warnings", folder_tag(data_dir)))
     return compared

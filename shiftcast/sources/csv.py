@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftcast.sources.csv_records import csv_records, parse_records
+
 # Field values a CSV export uses for "missing" (matched exactly, before any trimming).
 READER_NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -13,6 +17,9 @@ READER_NULL_TOKENS = (
 )
 
 
+CSV_FORMAT = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+
+
 def _null_tokens(c):
     return F.when(~c.isin(*READER_NULL_TOKENS), c)
 
@@ -53,8 +60,15 @@ def infer_types(df: DataFrame) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A headed, quoted CSV with every column as text and null tokens as null."""
-    raw = spark.read.options(header=True, escape='"', quote='"', multiLine=multi_line, mode="PERMISSIVE").csv(path)
+    """A headed, quoted CSV with every column as text and null tokens as null.
+
+    Where quoted fields may hold line breaks, records are put together first (see
+    :mod:`shiftcast.sources.csv_records`), so that a large file is still read by many tasks.
+    """
+    reader = spark.read.options(**CSV_FORMAT, multiLine=multi_line)
+    raw = reader.csv(path, header=True)
+    if multi_line and raw.columns:
+        raw = parse_records(csv_records(spark, path), raw.columns, list(reader.csv(path, header=False).first()), CSV_FORMAT | {"multiLine": True})
     return raw.select(*[_null_tokens(F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 
@@ -70,18 +84,20 @@ def _typed(c, dtype: T.DataType):
     return c.try_cast(dtype)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None, multi_line: bool = False, required: Sequence[str] = ()) -> DataFrame:
     """Read a headed, quoted CSV; null tokens become null.
 
     With a schema its columns are found by name, whatever their order in the
-    file; those that the file lacks are null.  Without one the columns are typed
+    file; those that the file lacks are null, or an error if they are ``required``.  Without one the columns are typed
     from their values (see :func:`infer_types`), so a numeric column holding 'NA'
-    stays numeric.  ``multi_line`` allows quoted line breaks but stops Spark
-    from splitting a file across tasks, so it is off unless needed.
+    stays numeric.  ``multi_line`` allows quoted line breaks, at the cost of a pass
+    that counts quotes.
     """
     text = read_csv_text(spark, path, multi_line)
     if schema is None:
         return infer_types(text)
     fields = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fields
-    found = {c.lower(): F.col(f"`{c}`") for c in text.columns}
+    found = {c.strip("\ufeff ").lower(): F.col(f"`{c}`") for c in text.columns}
+    if missing := [c for c in required if c not in found]:
+        raise ValueError(f"{path} lacks the columns {missing}")
     return text.select(*[_typed(found.get(f.name.lower(), F.lit(None).cast("string")), f.dataType).alias(f.name) for f in fields])

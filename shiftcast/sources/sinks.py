@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,32 @@ CSV_OPTIONS = {
 }
 
 
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
+    """Write a table in place of the one at ``path``, which stays readable until the new one is complete.
+
+    The new table is written beside the old one, as ``<path>.before``, and the two change
+    places.  So the table's last state stays there until the next run writes over it, and
+    a run that fails leaves ``path`` as it was.
+    """
+    spark, spare = df.sparkSession, f"{path.rstrip('/')}.before"
+    df.write.mode("overwrite").format(fmt).options(**options).partitionBy(*partition_by).save(spare)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    new, current, aside = (jvm_path(p) for p in (spare, path, f"{spare}-{uuid.uuid4().hex}"))
+    files = current.getFileSystem(spark._jsc.hadoopConfiguration())
+    had_table = files.exists(current)
+    if had_table and not files.rename(current, aside):
+        raise OSError(f"{path} could not be moved aside")
+    if not files.rename(new, current):
+        if had_table:
+            files.rename(aside, current)
+        raise OSError(f"{path} could not be replaced")
+    if had_table:
+        files.rename(aside, new)
+    spark.catalog.refreshByPath(path)
+
+
 def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", **options) -> dict[str, str]:
-    """Write each table to ``out_dir/<name>``, replacing earlier output.  CSV
+    """Write each table to ``out_dir/<name>``, replacing earlier output once it is complete.  CSV
     output gets a header row, and lists in it are JSON text.  Further options go
     to Spark's writer.  Returns the written paths."""
     paths = {}
@@ -35,7 +61,7 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet
         if fmt == "csv":
             lists = {f.name: F.to_json(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)}
             df, options = df.withColumns(lists) if lists else df, CSV_OPTIONS | options
-        df.write.mode("overwrite").format(fmt).options(**options).save(path)
+        replace_table(df, path, fmt, **options)
         paths[name] = path
     return paths
 

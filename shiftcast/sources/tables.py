@@ -11,8 +11,10 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftcast.functions.calendar import day_name
 from shiftcast.sources.csv import read_csv_table, read_csv_text
 
 RAW_SCHEMAS: dict[str, str] = {
@@ -118,10 +120,14 @@ DEMAND_TABLE_SCHEMA = "place_id BIGINT, date DATE, hour INT, weekday STRING, ord
 
 
 def read_hourly_demand(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a written hourly demand table (Parquet partitioned by date, or a
-    headed CSV) with its declared types; ``date`` is parsed as a date."""
+    """Read an hourly demand table (Parquet partitioned by date, or a headed CSV) with its declared types.
+
+    CSV columns are found by name, whatever their order, and others are ignored; place
+    ids may end in '.0'.  Fails if the file lacks one of place_id, date, hour and orders;
+    the weekday follows from the date if it isn't there."""
     if fmt == "csv":
-        df = spark.read.options(header=True).schema(DEMAND_TABLE_SCHEMA).csv(path)
+        df = read_csv_table(spark, path, DEMAND_TABLE_SCHEMA, multi_line=True, required=("place_id", "date", "hour", "orders"))
+        df = df.withColumn("weekday", F.coalesce("weekday", day_name("date")))
     else:
         df = spark.read.schema(DEMAND_TABLE_SCHEMA).parquet(path)
     return df.select("place_id", "date", "hour", "weekday", "orders")
