@@ -314,6 +314,31 @@ def test_licenses_that_open_alike_are_told_apart_by_their_terms(spark):
     assert named_licenses(spark, ["".join(texts)]) == [set(texts.values())]
 
 
+#: The MIT License from its second half-sentence on.
+MIT_REST = (
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+    "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+    "conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n"
+)
+
+
+def test_license_texts_are_found_by_their_wording(spark, monkeypatch):
+    texts = {
+        "Anybody who gets hold of this program may use it for nothing, and is free " + MIT_REST: {"MIT"},
+        MIT_REST: {"MIT"},
+        corpora.prose(3000, 1) + "\n" + MIT_REST.replace("\n", "\n" + " " * 3000) + corpora.prose(3000, 2): {"MIT"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": {"ISC"},
+        "it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License": {"LGPL-2.1"},
+        "The memorial was dedicated to the public domain of memory in 1920": set(),
+        "This program is not covered by the MIT License": set(),
+        "It is under the MIT License, not the GPL v3.": {"MIT"},
+    }
+    assert named_licenses(spark, list(texts)) == list(texts.values())
+    monkeypatch.setattr(licenses.Recognizer, "_ranked", lambda self, block: [(x, 0.0, 0) for x in self.licenses])
+    recognizer = licenses.Recognizer(licenses.LICENSES)
+    assert not list(recognizer.notices(MIT_REST))
+
+
 def test_every_license_is_found_by_its_identifier_and_its_names_alone(spark):
     ids = [x.license_id for x in licenses.LICENSES]
     assert named_licenses(spark, [f"// SPDX-License-Identifier: {x}\nint main() {{}}" for x in ids]) == [{x} for x in ids]
