@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 TURN, END = "<|im_start|>", "<|im_end|>\n"
 BUDGET = 2048
 HISTORY = 512
-BYTES_PER_TOKEN = 4
+#: What the marks around a turn take, whatever the vocabulary.
+MARK_TOKENS = 24
 
 #: What may act as a control string of a chat template, as (opening bracket, rest).  A backslash between the two makes it plain text.
 CONTROL = r"(<|\[)(\\*)(?=/?s>|/?INST\]|/?SYS>>|\|[A-Za-z0-9_]+\|>)"
@@ -25,7 +26,13 @@ def unescaped(text) -> F.Column:
     return F.regexp_replace(text, ESCAPED, "$1$2")
 
 
-def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def most_tokens(text) -> F.Column:
+    """A number of tokens that texts hardly ever exceed: one for every two letters a-z in a row, for each other
+    character, and for each further byte of characters beyond ASCII."""
+    return F.regexp_count(text, F.lit(r"[A-Za-z]{1,2}|[^\sA-Za-z]")) + F.octet_length(text) - F.char_length(text)
+
+
+def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """Cut each conversation into training texts of whole turns, at most ``budget`` tokens each.
 
     ``conversations(conv_id, turn, role, text)`` gives one row per window: ``conv_id``,
@@ -36,25 +43,30 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     A leading system turn opens every window.  Running totals of the turns' tokens
     decide the rest: a window takes new turns while they fit, after up to ``history``
     tokens of the turns just before them.  Only a turn that doesn't fit beside the
-    system turn makes a longer window.  A token is taken as four bytes of the formatted turn.
+    system turn makes a longer window.  The column ``tokens`` may give the number of tokens of
+    each text; else it is estimated from the formatted turn, on the safe side.
 
     Turns are ordered by ``turn``, those without a number last, then by role and text;
-    repeated rows are turns of their own.  Null roles and texts count as empty, and
-    rows without a conv_id form one conversation.
+    repeated rows are turns of their own.  Null roles and texts count as empty.  Rows
+    without a conv_id are conversations of their own, told apart by ``alone``, which is
+    null for all others; of these, equal rows are one.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     header = F.concat(F.lit(TURN), F.url_encode("role"), F.lit("\n"))
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    counted = F.coalesce(F.col(tokens).cast("long"), most_tokens(text)) + MARK_TOKENS if tokens else F.lit(None).cast("long")
+    conversation = ["conv_id", "alone"]
+    order = Window.partitionBy(*conversation).orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     turns = (
-        conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+        conversations.select("conv_id", alone.alias("alone"), "turn", role.alias("role"), text.alias("text"), counted.alias("size"))
         .withColumn("place", F.row_number().over(order))
         .withColumn("opens", (F.col("place") == 1) & (F.col("role") == "system"))
         .withColumn("header", F.char_length(header))
         .withColumn("piece", F.concat(header, escaped(F.col("text")), F.lit(END)))
-        .withColumn("size", F.ceil(F.octet_length("piece") / BYTES_PER_TOKEN))
+        .withColumn("size", F.coalesce("size", most_tokens("piece")).cast("long"))
         .withColumn("chars", F.char_length("piece").cast("long"))
     )
-    before = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*conversation).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
 
     def total(column: str) -> F.Column:
         return F.coalesce(F.sum(F.when(~F.col("opens"), F.col(column)).otherwise(0)).over(before), F.lit(0))
@@ -73,10 +85,10 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
 
     none = F.lit(0).cast("long")
     starts = (
-        turns.groupBy("conv_id")
+        turns.groupBy(*conversation)
         .agg(open_size.alias("open_size"), ends.alias("ends"))
         .select(
-            F.col("conv_id").alias("_conv_id"),
+            F.struct(*conversation).alias("_conversation"),
             F.aggregate("ends", F.array(F.struct(none.alias("start"), none.alias("history"))), next_start).alias("starts"),
         )
     )
@@ -87,7 +99,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
         return F.col("opens") | (window == F.col("first")) | (start["start"] - F.col("tokens_before") <= start["history"])
 
     placed = (
-        turns.join(starts, F.col("conv_id").eqNullSafe(F.col("_conv_id")))
+        turns.join(starts, F.struct(*conversation) == F.col("_conversation"))
         .withColumn("first", F.when(F.col("opens"), 0).otherwise(own))
         .withColumn("window", F.explode(F.filter(F.sequence("first", F.size("starts") - 1), holds)))
     )
@@ -95,7 +107,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     learned = F.struct(
         F.col("chars_before").alias("before"), F.col("header").alias("header"), (F.col("chars") - F.col("header") - len(END)).alias("length")
     )
-    windows = placed.groupBy("conv_id", "window").agg(
+    windows = placed.groupBy(*conversation, "window").agg(
         F.sort_array(F.collect_list(F.struct("place", "piece"))).alias("pieces"),
         F.sum(F.when(F.col("window") > F.col("first"), 1).otherwise(0)).alias("repeated_turns"),
         F.sum("size").alias("tokens"),
@@ -105,7 +117,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     )
     start = lambda x: x["before"] - F.col("from_char") + F.col("open_chars") + x["header"]
     return windows.select(
-        "conv_id",
+        *conversation,
         "window",
         F.array_join(F.transform("pieces", lambda x: x["piece"]), "").alias("text"),
         "repeated_turns",
@@ -132,6 +144,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     under_mask = F.transform("loss", lambda x: unescaped(F.substring(F.col("text"), x["start"] + 1, x["length"])))
     read_windows = windows.select(
         "conv_id",
+        "alone",
         "window",
         F.size(turns).alias("turns"),
         F.array_join(F.transform(turns, read), "").alias("read"),
@@ -143,7 +156,7 @@ def read_back(windows: DataFrame) -> DataFrame:
         parts = F.sort_array(F.collect_list(F.struct("window", column)))
         return F.array_join(F.transform(parts, lambda x: x[column]), "")
 
-    whole = read_windows.groupBy("conv_id").agg(
+    whole = read_windows.groupBy("conv_id", "alone").agg(
         F.sum("turns").alias("n_turns"), joined("read").alias("read"), joined("learned").alias("learned"), F.sum("chars").alias("formatted_chars")
     )
     return whole.select(

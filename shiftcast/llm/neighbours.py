@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 from shiftcast.llm.grouping import saved
 from shiftcast.llm.vectors import usable
 
-PIVOTS = 64
-RINGS = 16
+#: Pivots grow with the square root of the rows, up to a number that every task can hold.
+PIVOTS_PER_ROOT = 4
+MOST_PIVOTS = 4096
 ROWS_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 4_000
 #: Beyond this, products of doubles are no longer exact whole numbers.
@@ -57,55 +60,80 @@ def _cells(pivots: np.ndarray):
     return of
 
 
-def _needs(pivots: np.ndarray, cells: pd.DataFrame, k: int):
-    """Lists for each query the cells that may hold one of its k best rows.
+def _floors(ids: np.ndarray, sample: np.ndarray, k: int):
+    """Adds to each query a score that its k best rows reach: the k-th best among the sampled rows."""
 
-    ``cells`` has a row per cell and ring with the count and the largest distance to the
-    pivot.  A row at distance d from pivot p scores between q.p - |q| d and q.p + |q| d.
-    The rings with the highest lower bounds that hold k rows besides the query set the
-    score that a cell must be able to reach.
+    def of(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            queries = stacked(part["vector"], sample.shape[1])
+            scores = np.where(part["query_id"].to_numpy()[:, None] == ids, -np.inf, queries @ sample.T)
+            floor = np.partition(scores, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(part), -np.inf)
+            yield part.assign(floor=floor - 1e-9 * np.abs(np.where(np.isfinite(floor), floor, 0)) - 1e-6)
+
+    return of
+
+
+def _least_distances(queries: np.ndarray, floors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """How far from each pivot a row must lie at least for each query to want it.
+
+    A row at distance d from pivot p scores at most q.p + |q| d.
     """
-    cell, count, apart = (cells[c].to_numpy() for c in ("cell", "count", "apart"))
+    lengths, middle = np.linalg.norm(queries, axis=1)[:, None], queries @ pivots.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        least = (floors[:, None] - middle - 1e-9 * np.abs(middle)) / lengths
+    return np.where(lengths > 0, least, np.where(floors[:, None] <= 0, -np.inf, np.inf)) * (1 - 1e-12) - 1e-9
+
+
+def _wanted(pivots: np.ndarray):
+    """For each pivot the least distance from which on any query wants its rows."""
 
     def of(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least = np.full(len(pivots), np.inf)
         for part in parts:
-            queries = stacked(part["vector"], pivots.shape[1])
-            middle = (queries @ pivots.T)[:, cell]
-            reach = np.linalg.norm(queries, axis=1)[:, None] * apart
-            slack = 1e-9 * (np.abs(middle) + reach) + 1e-6
-            lowest, highest = middle - reach - slack, middle + reach + slack
-            order = np.argsort(-lowest, axis=1)
-            enough = (np.cumsum(count[order], axis=1) > k).argmax(axis=1)
-            floor = np.take_along_axis(lowest, order, axis=1)[np.arange(len(queries)), enough]
-            floor[count.sum() <= k] = -np.inf
-            wanted = highest >= floor[:, None]
-            needed = [np.unique(cell[w]).astype(np.int32) for w in wanted]
-            yield part[["query_id", "vector"]].assign(needed=needed)
+            if len(part):
+                found = _least_distances(stacked(part["vector"], pivots.shape[1]), part["floor"].to_numpy(), pivots)
+                least = np.minimum(least, found.min(axis=0))
+        yield pd.DataFrame({"pivot": np.arange(len(pivots), dtype=np.int32), "least": least})
 
     return of
 
 
-def _best(k: int):
-    """The k best rows of one block of a cell for each query of one block of queries."""
+def _asked_groups(pivots: np.ndarray, furthest: np.ndarray, groups: np.ndarray):
+    """Lists for each query the groups of cells that hold a row it may want."""
+
+    def of(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            least = _least_distances(stacked(part["vector"], pivots.shape[1]), part["floor"].to_numpy(), pivots)
+            yield part.assign(asked=[np.unique(groups[row]).astype(np.int32) for row in least <= furthest])
+
+    return of
+
+
+def _best(k: int, pivots: np.ndarray):
+    """The k best rows of one block for each of its queries, which come by their own pivots.
+
+    Queries near one another want nearly the same rows, so each few are compared only
+    with the rows that one of them wants.
+    """
 
     def of(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(rows):
-            width = max(queries["vector"].map(len).max(), rows["vector"].map(len).max())
-            ids, vectors = rows["vec_id"].to_numpy(), stacked(rows["vector"], width)
-            order = np.argsort(ids, kind="stable")
-            ids, vectors = ids[order], vectors[order]
-            for at in range(0, len(queries), 256):
-                part = queries.iloc[at : at + 256]
-                scores = products(stacked(part["vector"], width), vectors)
-                for query, own in zip(part["query_id"], scores):
+            width = pivots.shape[1]
+            rows, queries = rows.sort_values("vec_id", kind="stable"), queries.sort_values(["cell", "query_id"])
+            all_ids, all_vectors = rows["vec_id"].to_numpy(), stacked(rows["vector"], width)
+            cell, apart = rows["cell"].to_numpy(), rows["apart"].to_numpy()
+            for at in range(0, len(queries), 64):
+                part = queries.iloc[at : at + 64]
+                own = stacked(part["vector"], width)
+                wanted = apart >= _least_distances(own, part["floor"].to_numpy(), pivots).min(axis=0)[cell]
+                ids, scores = all_ids[wanted], products(own, all_vectors[wanted])
+                for query, scored in zip(part["query_id"], scores):
                     others = ids != query
-                    mine, scored = ids[others], own[others]
+                    mine, scored = ids[others], scored[others]
+                    chosen = np.arange(len(scored))
                     if len(scored) > k:
-                        least = np.partition(scored, len(scored) - k)[len(scored) - k]
-                        chosen = np.flatnonzero(scored >= least)
-                    else:
-                        chosen = np.arange(len(scored))
+                        chosen = np.flatnonzero(scored >= np.partition(scored, len(scored) - k)[len(scored) - k])
                     chosen = chosen[np.lexsort((mine[chosen], -scored[chosen]))][:k]
                     found.append(pd.DataFrame({"query_id": query, "vec_id": mine[chosen], "score": scored[chosen]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
@@ -113,61 +141,83 @@ def _best(k: int):
     return of
 
 
-def best_matches(rows: DataFrame, is_query, k: int = 10, scale: int = 1024, pivots: int = PIVOTS) -> DataFrame:
+class Search(NamedTuple):
+    """What a search compares: ``queries`` with the ``groups`` of cells they ask, and the ``rows`` that some query may want."""
+
+    queries: DataFrame
+    rows: DataFrame
+    pivots: np.ndarray
+
+
+def prepare_search(rows: DataFrame, is_query, k: int, scale: int, pivots: int | None = None) -> Search:
+    """Group rows and queries by their nearest pivots, and leave out the rows that are too near their pivot for any query."""
+    numbers = saved(
+        rows.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
+            F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("is_query"), whole_numbers(F.col("embedding"), scale).alias("vector")
+        ).distinct()
+    )
+    count, width = numbers.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    pivots = pivots or min(MOST_PIVOTS, 16 + PIVOTS_PER_ROOT * isqrt(count))
+    sample = numbers.orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "vector").limit(pivots).collect()
+    sampled = stacked([row["vector"] for row in sample], width or 1)
+    centres = np.unique(sampled, axis=0) if sample else np.zeros((1, 1))
+    celled = saved(numbers.mapInPandas(_cells(centres), "vec_id long, is_query boolean, vector array<double>, cell int, apart double"))
+
+    queries = celled.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", "cell")
+    floors = _floors(np.array([row["vec_id"] for row in sample]), sampled, k)
+    queries = saved(queries.mapInPandas(floors, "query_id long, vector array<double>, cell int, floor double"))
+    least = queries.select("vector", "floor").mapInPandas(_wanted(centres), "pivot int, least double").groupBy("pivot").agg(F.min("least").alias("least"))
+    wanted = saved(celled.join(least, F.col("cell") == F.col("pivot")).where("apart >= least").select("vec_id", "vector", "cell", "apart"))
+
+    cells = wanted.groupBy("cell").agg(F.count(F.lit(1)).alias("count"), F.max("apart").alias("furthest")).toPandas()
+    coarse = centres[: 1 + int(cells["count"].sum()) // ROWS_PER_BLOCK]
+    groups = ((coarse**2).sum(1) - 2 * centres @ coarse.T).argmin(axis=1)
+    furthest = np.full(len(centres), -np.inf)
+    furthest[cells["cell"]] = cells["furthest"]
+    asked = queries.mapInPandas(_asked_groups(centres, furthest, groups), "query_id long, vector array<double>, cell int, floor double, asked array<int>")
+    of_cell = rows.sparkSession.createDataFrame([(i, int(g)) for i, g in enumerate(groups)], "_cell int, grp int")
+    return Search(asked, wanted.join(of_cell, F.col("cell") == F.col("_cell")).drop("_cell"), centres)
+
+
+def best_matches(rows: DataFrame, is_query, k: int = 10, scale: int = 1024, pivots: int | None = None) -> DataFrame:
     """For each query row the ``k`` other rows with the largest inner product, exactly.
 
     ``rows(vec_id, embedding)``; ``is_query`` is a condition on them.  Components count
     as floor(scale * x).  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
     ties go to the smaller vec_id, and fewer rows than ``k`` give fewer matches.
 
-    Rows belong to the nearest of a few pivots, a sample that affects speed only.  From
-    each cell's counts and distances every query learns which cells it needs, and rows
-    meet only queries that need their cell, in blocks of a bounded size.
+    Rows and queries belong to the nearest of some sampled pivots.  The pivots' own
+    scores give each query a floor that its best matches reach.  From it follows how far
+    from its pivot a row must lie to matter; other rows are left out, first for all
+    queries and then for each few of one neighbourhood.  Rows meet queries in blocks of
+    a bounded size.  The sample affects speed only.
 
     Rows without an id and vectors that are null or hold null or non-finite components
     take no part, and equal rows count once.  Shorter vectors count as filled up with zeros.  Scores beyond 64 bits
     stop at the largest or smallest value.
     """
-    numbers = saved(
-        rows.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
-            F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("is_query"), whole_numbers(F.col("embedding"), scale).alias("vector")
-        ).distinct()
-    )
-    sample = numbers.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(pivots).collect()
-    width = numbers.agg(F.max(F.size("vector"))).first()[0] or 1
-    centres = np.unique(stacked([row["vector"] for row in sample], width), axis=0) if sample else np.zeros((1, width))
-    celled = saved(numbers.mapInPandas(_cells(centres), "vec_id long, is_query boolean, vector array<double>, cell int, apart double"))
-    widest = celled.groupBy(F.col("cell").alias("_cell")).agg(F.max("apart").alias("_widest"))
-    ring = F.when(F.col("_widest") > 0, F.ceil(RINGS * F.col("apart") / F.col("_widest"))).otherwise(0)
-    rings = celled.join(widest, F.col("cell") == F.col("_cell")).groupBy("cell", ring.alias("ring"))
-    cells = rings.agg(F.count(F.lit(1)).alias("count"), F.max("apart").alias("apart")).toPandas()
-
-    queries = celled.where("is_query").select(F.col("vec_id").alias("query_id"), "vector")
-    schema = "query_id long, vector array<double>, needed array<int>"
-    asked = saved(queries.mapInPandas(_needs(centres, cells, k), schema)).select("query_id", "vector", F.explode("needed").alias("cell"))
-    asking = {row["cell"]: row["count"] for row in asked.groupBy("cell").count().collect()}
-    row_blocks = _per_cell({cell: 1 + size // ROWS_PER_BLOCK for cell, size in cells.groupby("cell")["count"].sum().items()})
-    query_blocks = _per_cell({cell: 1 + size // QUERIES_PER_BLOCK for cell, size in asking.items()})
-    block = ["cell", "row_block", "query_block"]
-    data = celled.where(query_blocks.isNotNull()).select(
-        "vec_id",
-        "vector",
-        "cell",
+    search = prepare_search(rows, is_query, k, scale, pivots)
+    asked = saved(search.queries.select("query_id", "vector", "cell", "floor", F.explode("asked").alias("grp")))
+    asking = {row["grp"]: row["count"] for row in asked.groupBy("grp").count().collect()}
+    holding = {row["grp"]: row["count"] for row in search.rows.groupBy("grp").count().collect()}
+    row_blocks = _per_group({group: 1 + size // ROWS_PER_BLOCK for group, size in holding.items()})
+    query_blocks = _per_group({group: 1 + size // QUERIES_PER_BLOCK for group, size in asking.items()})
+    block = ["grp", "row_block", "query_block"]
+    data = search.rows.where(query_blocks.isNotNull()).select(
+        "vec_id", "vector", "cell", "apart", "grp",
         F.pmod(F.xxhash64("vec_id"), row_blocks).cast("int").alias("row_block"),
         F.explode(F.sequence(F.lit(0), query_blocks - 1)).alias("query_block"),
     )
     asked = asked.select(
-        "query_id",
-        "vector",
-        "cell",
+        "query_id", "vector", "cell", "floor", "grp",
         F.explode(F.sequence(F.lit(0), row_blocks - 1)).alias("row_block"),
         F.pmod(F.xxhash64("query_id"), query_blocks).cast("int").alias("query_block"),
     )
-    local = asked.groupBy(*block).cogroup(data.groupBy(*block)).applyInPandas(_best(k), "query_id long, vec_id long, score long")
+    local = asked.groupBy(*block).cogroup(data.groupBy(*block)).applyInPandas(_best(k, search.pivots), "query_id long, vec_id long, score long")
     ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _per_cell(numbers: dict[int, int]) -> F.Column:
-    """The number that belongs to the row's cell, or null."""
-    return F.element_at(F.create_map(*[F.lit(int(x)) for item in (numbers or {-1: 1}).items() for x in item]), F.col("cell"))
+def _per_group(numbers: dict[int, int]) -> F.Column:
+    """The number that belongs to the row's group, or null."""
+    return F.element_at(F.create_map(*[F.lit(int(x)) for item in (numbers or {-1: 1}).items() for x in item]), F.col("grp"))

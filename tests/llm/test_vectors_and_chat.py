@@ -10,9 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tokenizers import Tokenizer
+
 from shiftcast.llm import vectors
 from shiftcast.llm.chat import format_windows, read_back
-from shiftcast.llm.neighbours import best_matches
+from shiftcast.llm.neighbours import best_matches, prepare_search
+from shiftcast.llm.tokens import read_vocabulary
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score long, root string, cell int"
 
@@ -73,6 +76,20 @@ def test_best_matches_are_exact_with_ties(spark, rows):
         assert sorted(matches) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:10])]
 
 
+def test_most_rows_are_left_out_where_vectors_lie_in_clusters(spark):
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(40, 12))
+    made = [(i, (centres[i % 40] + random.normal(scale=0.02, size=12)).tolist()) for i in range(4000)]
+    df, wanted = spark.createDataFrame(made, "vec_id long, embedding array<double>").repartition(4), F.col("vec_id").isin(0, 1, 2, 41)
+    search = prepare_search(df, wanted, 10, 1024)
+    assert search.rows.count() < 1000 and len(search.pivots) > 200
+    whole = np.floor(1024 * np.array([v for _, v in made])).astype(int)
+    for query, matches in best_matches(df, wanted).toPandas().groupby("query_id"):
+        scores = whole @ whole[query]
+        best = sorted((i for i in range(4000) if i != query), key=lambda i: (-scores[i], i))[:10]
+        assert matches.sort_values("rank")[["vec_id", "score"]].values.tolist() == [[i, scores[i]] for i in best]
+
+
 def test_fewer_rows_than_matches(spark):
     few = spark.createDataFrame([(0, [1.0], 1, 0, "", 0), (1, [2.0], 1, 0, "", 0)], SCHEMA)
     assert [tuple(r) for r in best_matches(few, F.lit(True)).orderBy("query_id").collect()] == [(0, 1, 1, 2 * 1024**2), (1, 1, 0, 2 * 1024**2)]
@@ -105,15 +122,30 @@ def test_conversations_are_read_back_whole(spark):
 
 
 def test_windows_keep_to_the_budget(spark):
-    windows = sorted(format_windows(chats(spark).where("conv_id = 5"), budget=400, history=150).collect(), key=lambda w: w["window"])
+    windows = sorted(format_windows(chats(spark).where("conv_id = 5"), budget=800, history=300).collect(), key=lambda w: w["window"])
     assert len(windows) > 5 and [w["window"] for w in windows] == list(range(len(windows)))
     for w in windows:
-        assert w["tokens"] <= 400 and w["text"].startswith("<|im_start|>system\n0 ")
+        assert w["tokens"] <= 800 and w["text"].startswith("<|im_start|>system\n0 ")
         assert w["text"].count("<|im_start|>") == w["text"].count("<|im_end|>") > w["repeated_turns"] >= (w["window"] > 0)
     assert any(w["repeated_turns"] > 1 for w in windows)
     assert format_windows(chats(spark).limit(0)).isEmpty()
 
 
+def test_windows_hold_no_more_real_tokens_than_their_budget(spark):
+    encode = Tokenizer.from_str(read_vocabulary()).encode
+    counts = [len(encode(t[3] or "", add_special_tokens=False).ids) for t in TURNS]
+    counted = spark.createDataFrame([(*t, n) for t, n in zip(TURNS, counts)], "conv_id long, turn long, role string, text string, n long")
+    for windows in (format_windows(chats(spark), 500, 100), format_windows(counted, 500, 100, tokens="n")):
+        several = [w["text"] for w in windows.collect() if w["text"].count("<|im_start|>") > 2]
+        assert len(several) > 5 and max(len(encode(text, add_special_tokens=False).ids) for text in several) <= 500
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    rows = [(None, i, "assistant", f"text {i}") for i in range(30)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert windows.count() == 30 and {(r["conv_id"], r["n_turns"]) for r in read_back(windows).collect()} == {(None, 1)}
+
+
 def test_no_python_in_the_chat_plan(spark):
     plan = read_back(format_windows(chats(spark)))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
