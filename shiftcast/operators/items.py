@@ -9,6 +9,23 @@ from shiftcast.functions.text import strip_unicode
 from shiftcast.session import ensure_checkpoint_dir
 
 
+def weekly_item_forecast(order_places: DataFrame, lines: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Units of every item that each place can expect to sell in the schedule's days.
+
+    ``order_places`` and ``lines`` are those of :func:`most_ordered_items`.  An item keeps
+    its share: units sold per order of the place, times the place's forecast orders.
+    """
+    kept = lines.where((F.col("quantity") > 0) & F.col("item_id").isNotNull()).select("id", "order_id", "item_id", "quantity").dropDuplicates(["id"])
+    placed = kept.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id")
+    sold = placed.groupBy("place_id", "item_id").agg(F.sum("quantity").cast("long").alias("units_sold"))
+    orders = order_places.groupBy("place_id").agg(F.count(F.lit(1)).alias("orders"))
+    expected = schedule.groupBy("place_id").agg(F.sum("predicted_orders").alias("expected_orders"))
+    each = F.col("units_sold") / F.col("orders")
+    return sold.join(orders.join(expected, "place_id"), "place_id").select(
+        "place_id", "item_id", "units_sold", each.alias("units_per_order"), (each * F.col("expected_orders")).alias("expected_units")
+    )
+
+
 def most_ordered_items(order_places: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` items of each place by units sold.
 

@@ -11,7 +11,7 @@ from shiftcast.operators.items import most_ordered_items as rank_items
 from shiftcast.operators.sketches import approx_order_quantiles, approx_top_places as top_share_places
 from shiftcast.plans import inputs
 from shiftcast.session import work_path
-from shiftcast.sources.tables import read_table, require_columns
+from shiftcast.sources.tables import read_hourly_demand, read_table, require_columns, table_path
 
 
 def build_hourly_demand(spark: SparkSession, data_dir: str, out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -24,6 +24,17 @@ def build_hourly_demand(spark: SparkSession, data_dir: str, out_path: str | None
     return D.read_demand(spark, out_path)
 
 
+def import_demand_history(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Take over an hourly demand history kept as a headed CSV file as the history of ``data_dir``.
+
+    Columns are found by name (see :func:`read_hourly_demand`).  Forecasts, hold-out
+    scores and backtests of that folder then read it, as long as it holds no orders.
+    """
+    path = table_path(data_dir, inputs.DEMAND_TABLE)
+    D.write_demand(read_hourly_demand(spark, csv_path, "csv"), path)
+    return D.read_demand(spark, path)
+
+
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dataset_stats(inputs.demand(spark, data_dir))
 

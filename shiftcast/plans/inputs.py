@@ -14,13 +14,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftcast.operators.demand import hourly_demand_from_raw
+from shiftcast.operators.demand import hourly_demand_from_raw, read_demand
 from shiftcast.operators.features import chronological_split, demand_features
 from shiftcast.operators.model import DEFAULT_FOREST, ForestSettings, fit_demand_model
 from shiftcast.operators.schedule import build_schedule, replay_forecast
 from shiftcast.session import ensure_checkpoint_dir, folder_tag, work_path
 from shiftcast.sources.tables import read_table, table_path
 
+#: An hourly demand history that a data folder may hold in place of orders.
+DEMAND_TABLE = "hourly_demand"
+
 _lock = threading.RLock()
 _memo: dict = {}
 
@@ -41,9 +44,13 @@ def _signature(spark: SparkSession, data_dir: str, names=("fct_orders",)) -> tup
     return tuple(sig)
 
 
-def _memoized(spark: SparkSession, kind: str, data_dir: str, build, names=("fct_orders",)):
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return _signature(spark, data_dir, (name,)) is not None
+
+
+def _memoized(spark: SparkSession, kind: str, data_dir: str, build):
     """What ``build`` gives, built once per application and state of the input files; inputs that can't be told apart are built anew."""
-    signature = _signature(spark, data_dir, names)
+    signature = _signature(spark, data_dir) or _signature(spark, data_dir, (DEMAND_TABLE,))
     if signature is None:
         return build()
     key = (spark.sparkContext.applicationId, kind, signature)
@@ -58,10 +65,12 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly demand of the folder's orders, checkpointed once per application."""
+    """Hourly demand of the folder's orders, or the history kept there if it has none, checkpointed once per application."""
 
     def build():
         ensure_checkpoint_dir(spark)
+        if not has_table(spark, data_dir, "fct_orders") and has_table(spark, data_dir, DEMAND_TABLE):
+            return read_demand(spark, table_path(data_dir, DEMAND_TABLE)).checkpoint(eager=True)
         return hourly_demand_from_raw(raw(spark, data_dir, "fct_orders")).checkpoint(eager=True)
 
     return _memoized(spark, "demand", data_dir, build)

@@ -666,3 +666,61 @@ REMOVED_COLUMNS = f"""
 SELECT table_name, clean_name AS column_name FROM ({COLUMN_NAME_MAP})
 WHERE clean_name IN ('customer_name', 'customer_mobile_phone', 'address', 'latitude', 'longitude', 'website',
                      'email', 'first_name', 'mobile_phone')"""
+
+# Shifts that somebody works: newest version per id, taken, not called off, with usable times.
+SHIFT_CTES = f"""shifts AS (
+    SELECT place_id, employee_id, start_time, end_time FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST, place_id NULLS LAST, employee_id NULLS LAST,
+                                     start_time NULLS LAST, end_time NULLS LAST, status NULLS LAST, created NULLS LAST) AS rn
+        FROM (SELECT * REPLACE ({_clean('status')} AS status) FROM staff_shifts))
+    WHERE rn = 1 AND employee_id IS NOT NULL AND coalesce(lower(status), '') <> 'called_off'
+      AND start_time BETWEEN 0 AND 4102444800 AND end_time BETWEEN 0 AND 4102444800
+)"""
+
+WEEKLY_LABOUR_COST = f"""WITH {DEMAND_CTES}, {SHIFT_CTES},
+marks AS (
+    SELECT place_id, employee_id, start_time AS t, 1 AS change FROM shifts WHERE end_time > start_time
+    UNION ALL SELECT place_id, employee_id, end_time, -1 FROM shifts WHERE end_time > start_time
+    UNION ALL SELECT DISTINCT place_id, employee_id, unnest(range(345600 + 604800 * ((start_time - 345600) // 604800), end_time + 604800, 604800)), 0
+        FROM shifts WHERE end_time > start_time
+),
+pieces AS (
+    SELECT place_id, t, lead(t) OVER w - t AS seconds, sum(change) OVER w AS on_duty
+    FROM (SELECT place_id, employee_id, t, sum(change) AS change FROM marks GROUP BY ALL)
+    WINDOW w AS (PARTITION BY place_id, employee_id ORDER BY t)
+),
+worked AS (
+    SELECT place_id, date_trunc('week', to_timestamp(t) AT TIME ZONE 'UTC')::DATE AS week_start, sum(seconds) / 3600.0 AS staff_hours
+    FROM pieces WHERE on_duty > 0 GROUP BY ALL
+),
+sold AS (
+    SELECT place_id, date_trunc('week', to_timestamp(created) AT TIME ZONE 'UTC')::DATE AS week_start, count(*) AS orders,
+           sum(coalesce(total_amount, 0)) AS sales
+    FROM orders_kept
+    WHERE place_id IS NOT NULL AND created BETWEEN 0 AND 4102444800 AND coalesce(lower(status), '') NOT IN ('cancelled', 'refunded')
+    GROUP BY ALL
+)
+SELECT place_id, week_start, orders, round(sales, 4) AS sales, staff_hours, 15 * staff_hours AS labour_cost,
+       round(CASE WHEN sales <> 0 THEN 1500 * staff_hours / sales END, 6) AS labour_pct
+FROM sold JOIN worked USING (place_id, week_start)"""
+
+OVERLOAD_WARNINGS = f"""WITH {SHIFT_CTES},
+hours AS (
+    SELECT place_id, employee_id, unnest(range((start_time + 3599) // 3600, end_time // 3600)) AS hour_no FROM shifts
+),
+staff AS (SELECT place_id, hour_no, count(DISTINCT employee_id) AS n FROM hours GROUP BY ALL),
+days AS (SELECT DISTINCT place_id, hour_no // 24 AS day FROM staff),
+arrivals AS (
+    SELECT place_id, created // 3600 AS hour_no, id, min(received_at) AS received_at FROM fct_orders
+    WHERE place_id IS NOT NULL AND created BETWEEN 0 AND 4102444800 AND epoch_us(received_at) < (created // 3600 + 1) * 3600000000
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT a.*, coalesce(s.n, 0) AS n, row_number() OVER (PARTITION BY a.place_id, a.hour_no ORDER BY a.received_at) AS rn
+    FROM arrivals a JOIN days d ON d.place_id = a.place_id AND d.day = a.hour_no // 24
+    LEFT JOIN staff s ON s.place_id = a.place_id AND s.hour_no = a.hour_no
+    WHERE a.hour_no % 24 BETWEEN 6 AND 23
+)
+SELECT place_id, DATE '1970-01-01' + CAST(hour_no // 24 AS INTEGER) AS date, CAST(hour_no % 24 AS INTEGER) AS hour,
+       CAST(n AS INTEGER) AS rostered_staff, count(*) AS orders, min(received_at) FILTER (rn = 8 * n + 1) AS warned_at
+FROM ranked GROUP BY ALL HAVING count(*) > 8 * n"""

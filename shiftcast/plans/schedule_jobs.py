@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftcast.functions.calendar import with_calendar_features
 from shiftcast.functions.staffing import DEFAULT_POLICY, StaffingPolicy, staff_for_orders
 from shiftcast.operators import demand as D
+from shiftcast.operators import items
 from shiftcast.operators import model as M
 from shiftcast.operators import rollups as R
 from shiftcast.operators import schedule as S
@@ -102,7 +103,6 @@ def forecast_all_places(spark: SparkSession, data_dir: str, out_path: str | None
     return spark.read.schema(schedule.schema).parquet(out_path).select(*S.SCHEDULE_COLUMNS)
 
 
-
 def schedule_from_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -121,6 +121,13 @@ def schedule_from_saved_model(
     return S.plan_schedule(PipelineModel.load(saved_model), inputs.demand(spark, data_dir), policy, start, days, places)
 
 
+def weekly_item_forecast(spark: SparkSession, data_dir: str, schedule_path: str | None = None) -> DataFrame:
+    """Next week's units of every item each place has sold, from the schedule that this job writes."""
+    schedule = forecast_all_places(spark, data_dir, schedule_path)
+    orders = D.current_orders(read_table(spark, data_dir, "fct_orders"), ["place_id", "created"])
+    return items.weekly_item_forecast(D.order_slots(orders, keep=("id",)), read_table(spark, data_dir, "fct_order_items"), schedule)
+
+
 def answer_planning_requests(spark: SparkSession, data_dir: str, saved_model: str | None = None, days: int = 7) -> DataFrame:
     """Hourly staff for every planning request, each with its own place, first day and
     policy, from a saved forest (by default the one that this folder's jobs save).

@@ -51,6 +51,12 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     spark.catalog.refreshByPath(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write the partitions that ``df`` has rows of, each in files of a useful size; the table's other partitions stay."""
+    writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
 def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", **options) -> dict[str, str]:
     """Write each table to ``out_dir/<name>``, replacing earlier output once it is complete.  CSV
     output gets a header row, and lists in it are JSON text.  Further options go

@@ -49,6 +49,9 @@ RAW_SCHEMAS: dict[str, str] = {
         "num_calloffs INT, demand_increase_pct INT, orders_per_staff INT, min_staff INT, max_staff INT, "
         "requested_at TIMESTAMP"
     ),
+    "staff_shifts": (
+        "id BIGINT, place_id BIGINT, employee_id BIGINT, start_time BIGINT, end_time BIGINT, status STRING, created BIGINT, updated BIGINT"
+    ),
     "alert_clicks": (
         "action_id BIGINT, place_id BIGINT, alert_id STRING, action STRING, clicked_at TIMESTAMP"
     ),
@@ -97,6 +100,16 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return code == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that a job keeps; without rows if it hasn't been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not _is_missing_path(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_catalog(
     spark: SparkSession, data_dir: str, names=RAW_CATALOG, fmt: str = "parquet", declared: bool = True
 ) -> dict[str, DataFrame]:

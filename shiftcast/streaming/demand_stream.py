@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftcast.sources.tables import RAW_SCHEMAS
 from shiftcast.streaming.order_state import OrderStateStore
 
 
+def arriving_orders(spark: SparkSession, source: str, max_files_per_trigger: int = 32) -> DataFrame:
+    """The order table at ``source`` (one file or a folder of part files) as a stream."""
+    # A stream takes a plain path for a folder; as a pattern it may be one file too.
+    source = source.rstrip("/")
+    reader = spark.readStream.schema(RAW_SCHEMAS["fct_orders"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
+
+
 def start_demand_stream(
     spark: SparkSession,
     source: str,
@@ -27,17 +35,10 @@ def start_demand_stream(
     is set: an order that arrives days late still counts.
     """
     store = OrderStateStore(spark, root)
-    # A stream takes a plain path for a folder; as a pattern it may be one file too.
-    source = source.rstrip("/")
-    arriving = (
-        spark.readStream.schema(RAW_SCHEMAS["fct_orders"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{source[:-1]}[{source[-1]}]")
-    )
 
     def merge(batch_df, batch_id: int) -> None:
         store.merge(batch_df)
 
-    writer = arriving.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(root, "_stream"))
+    writer = arriving_orders(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(root, "_stream"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), store

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "fct_orders", "fct_order_items", "dim_places", "dim_users", "dim_campaigns",
-    "fct_bonus_codes", "disruption_requests", "alert_clicks",
+    "fct_bonus_codes", "disruption_requests", "alert_clicks", "staff_shifts",
 )
 
 
