@@ -58,7 +58,9 @@ def with_copies(rows: DataFrame, count: int, targets: DataFrame, seed: int = 0)
     lined_up = rows.withColumn("_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int")).withColumn(
         "_bucket", hash_bucket(count, "doc_id", "size")
     )
-    placed = with_positions(lined_up, ["source"], ["_class", "_bucket"], ["size", F.xxhash64("doc_id"), F.xxhash64(*rows.columns)], "_place")
+    # Maps can't be hashed, so whole documents, which may hold some, don't break ties.
+    plain = [name for name, kind in rows.dtypes if not kind.startswith(("struct", "map"))]
+    placed = with_positions(lined_up, ["source"], ["_class", "_bucket"], ["size", F.xxhash64("doc_id"), F.xxhash64(*plain)], "_place")
     unit = 1 << UNIT_BITS
     targets = targets.select(
         F.struct("source").alias("_source"),
@@ -90,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: flo
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET, most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: every document as often as the mix takes it, with the columns of ``docs``."""
-    sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("_text"))
     totals = saved(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")))
     count = totals.agg(F.sum("rows")).first()[0] or 0
     mixed = with_copies(sized, count, source_targets(totals.drop("rows"), weights, budget, most))

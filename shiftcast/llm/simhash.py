@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
     cost nothing there; keys hold distinct fingerprints only, as 8 bytes each.
 
     Null and empty texts have fingerprint 0 and are grouped like any other.  Rows with
-    the same doc_id are one document and join their groups.  Rows without a doc_id get
+    the same doc_id but different texts belong each to its own text's group.  Rows without a doc_id get
     a fingerprint and no group unless a row with an id is linked to them.
     """
     rows = saved(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")))

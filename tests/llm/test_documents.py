@@ -121,6 +121,11 @@ def test_mix_meets_targets_and_repeats(docs):
     assert by_size == {(sizes[s], round(targets[s], 6)) for s in order}
 
 
+def test_documents_with_maps_are_mixed(spark):
+    docs = spark.range(40).selectExpr("id as doc_id", "'one two' as text", "'s' as source", "map('a', id) as more")
+    assert 59 <= mixing.mixed_documents(docs).count() <= 61
+
+
 def test_mixed_words_come_near_the_targets(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 97 as int)) as text", "concat('s', id % 4) as source")
     per_source = mixing.mix_sources(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"))
