@@ -7,7 +7,7 @@ no row, so means over demand rows are means over busy hours only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,12 @@ def order_slots(orders: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def order_slot(orders: DataFrame) -> Column:
+    """The slot (place_id, UTC date, hour) that each order counts in; null for orders that don't count."""
+    counted, date, hour = _slot_parts(orders)
+    return F.when(counted, F.struct(F.col("place_id").cast("long").alias("place_id"), date.alias("date"), hour.cast("int").alias("hour")))
+
+
 def hourly_demand(orders: DataFrame) -> DataFrame:
     """Count orders per place, UTC date and hour (one row per busy hour).
 

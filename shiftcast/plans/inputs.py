@@ -19,6 +19,7 @@ from shiftcast.operators.features import chronological_split, demand_features
 from shiftcast.operators.model import DEFAULT_FOREST, ForestSettings, fit_demand_model
 from shiftcast.operators.schedule import build_schedule, replay_forecast
 from shiftcast.session import ensure_checkpoint_dir, folder_tag, work_path
+from shiftcast.sources.sinks import replace_model
 from shiftcast.sources.tables import read_table, table_path
 
 #: An hourly demand history that a data folder may hold in place of orders.
@@ -112,7 +113,7 @@ def model(spark: SparkSession, data_dir: str, side: str = "train", settings: For
         else:
             raise ValueError(f"unknown side {side!r}")
         fitted = fit_demand_model(demand_features(rows), settings)
-        fitted.write().overwrite().save(model_path(spark, data_dir, side))
+        replace_model(spark, fitted, model_path(spark, data_dir, side))
         return fitted
 
     return _memoized(spark, f"model_{side}_{settings}", data_dir, build)

@@ -13,9 +13,10 @@ from shiftcast.operators import catalog
 from shiftcast.operators import model as M
 from shiftcast.operators import rollups as R
 from shiftcast.operators import schedule as S
+from shiftcast.operators.demand import read_demand, write_demand
 from shiftcast.operators.features import demand_features
 from shiftcast.session import ensure_checkpoint_dir, work_path
-from shiftcast.sources.sinks import replace_table
+from shiftcast.sources.sinks import replace_model, replace_table
 from shiftcast.sources.tables import load_catalog
 from shiftcast.streaming.order_state import OrderStateStore
 
@@ -29,8 +30,8 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
 
     1. Clean the other raw tables and write them with their audit.
     2. Merge orders that arrived since the last run into the cleaned order
-       state and the hourly demand table (see :class:`OrderStateStore`); only
-       the id blocks in which they change something are rewritten.
+       state (see :class:`OrderStateStore`) and write the hourly demand that
+       follows from it.
     3. Refit the shared forest on all demand and save it.
     4. Forecast and staff next week for every place; write the schedule if it is
        valid, else fail and leave the earlier one.
@@ -59,14 +60,14 @@ def nightly_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None
         if newest is not None:
             store.run_incremental(orders, newest)
         written += cleaning.result()
-    # The store's tables are the published order state and demand: no second copy.
-    demand = store.demand()
-    written.append(("current_orders", store.path("state")))
-    written.append(("hourly_demand", store.path("counts")))
+    demand_path = os.path.join(out_dir, "hourly_demand")
+    write_demand(store.demand(), demand_path)
+    demand = read_demand(spark, demand_path)
+    written += [("current_orders", store.path), ("hourly_demand", demand_path)]
 
     fitted = M.fit_demand_model(demand_features(demand))
     model_path = os.path.join(out_dir, "model")
-    fitted.write().overwrite().save(model_path)
+    replace_model(spark, fitted, model_path)
 
     schedule = S.build_schedule(M.predict_demand(fitted, S.forecast_grid(demand)))
     schedule_path = os.path.join(out_dir, "schedule")

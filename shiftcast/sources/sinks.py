@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,38 +29,49 @@ CSV_OPTIONS = {
 }
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
-    """Write a table in place of the one at ``path``, which stays readable until the new one is complete.
-
-    The new table is written beside the old one, as ``<path>.before``, and the two change
-    places.  So the table's last state stays there until the next run writes over it, and
-    a run that fails leaves ``path`` as it was.
-    """
-    spark, spare = df.sparkSession, f"{path.rstrip('/')}.before"
-    df.write.mode("overwrite").format(fmt).options(**options).partitionBy(*partition_by).save(spare)
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move the folder ``new`` to ``path``.  What lay there is never deleted: it stays as ``<path>.before-<UTC time>-<id>``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
-    new, current, aside = (jvm_path(p) for p in (spare, path, f"{spare}-{uuid.uuid4().hex}"))
+    aside = f"{path}.before-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    complete, current, earlier = (jvm_path(p) for p in (new, path, aside))
     files = current.getFileSystem(spark._jsc.hadoopConfiguration())
-    had_table = files.exists(current)
-    if had_table and not files.rename(current, aside):
+    had_any = files.exists(current)
+    if had_any and not files.rename(current, earlier):
         raise OSError(f"{path} could not be moved aside")
-    if not files.rename(new, current):
-        if had_table:
-            files.rename(aside, current)
+    if not files.rename(complete, current):
+        if had_any:
+            files.rename(earlier, current)
         raise OSError(f"{path} could not be replaced")
-    if had_table:
-        files.rename(aside, new)
     spark.catalog.refreshByPath(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Write the partitions that ``df`` has rows of, each in files of a useful size; the table's other partitions stay."""
-    writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
+    """Write a table in place of the one at ``path``, which stays readable until the new one is complete.
+
+    The new table is written to a folder of its own beside the old one, so a run that fails
+    leaves ``path`` as it was.  The old table is moved aside, see :func:`put_in_place`.
+    """
+    path = path.rstrip("/")
+    new = f"{path}.new-{uuid.uuid4().hex}"
+    df.write.format(fmt).options(**options).partitionBy(*partition_by).save(new)
+    put_in_place(df.sparkSession, new, path)
+
+
+def replace_model(spark: SparkSession, fitted: PipelineModel, path: str) -> None:
+    """Save a model in place of the one at ``path``, as :func:`replace_table` does with tables."""
+    path = path.rstrip("/")
+    new = f"{path}.new-{uuid.uuid4().hex}"
+    fitted.save(new)
+    put_in_place(spark, new, path)
+
+
+def add_rows(df: DataFrame, path: str, column: str) -> None:
+    """Add rows to the table at ``path``, partitioned by ``column``, in files of a useful size."""
+    df.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(path)
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", **options) -> dict[str, str]:
-    """Write each table to ``out_dir/<name>``, replacing earlier output once it is complete.  CSV
+    """Write each table to ``out_dir/<name>``, in place of earlier output once it is complete.  CSV
     output gets a header row, and lists in it are JSON text.  Further options go
     to Spark's writer.  Returns the written paths."""
     paths = {}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftcast.operators.roster import first_arrivals, order_arrivals, overload_warnings, rostered_staff
 from shiftcast.session import ensure_checkpoint_dir
-from shiftcast.sources.sinks import replace_partitions
+from shiftcast.sources.sinks import add_rows
 from shiftcast.sources.tables import read_written
 from shiftcast.streaming.demand_stream import arriving_orders
 
@@ -22,24 +22,30 @@ WARNINGS = "place_id BIGINT, hour INT, rostered_staff INT, orders BIGINT, warned
 def start_overload_stream(spark: SparkSession, source: str, shifts: DataFrame, root: str) -> tuple[StreamingQuery, Callable[[], DataFrame]]:
     """Stream the orders at ``source`` against the roster ``shifts``; also gives a reader of the warnings so far.
 
-    Under ``root`` lie each order's first arrival per slot and the warnings, both by
-    date.  A micro-batch rewrites the dates of its orders, first the arrivals and then
-    the warnings that follow from them.  So a batch that Spark repeats after a stop
-    changes nothing, and no order or warning is lost or counted twice.
+    Under ``root`` lie the orders' first arrivals per slot and the warnings, both by date.
+    A micro-batch adds the arrivals that are new or earlier than known, and then the
+    warnings that the dates of its orders now give.  So a batch that Spark repeats after a
+    stop changes nothing, and no order or warning is lost or counted twice.  The roster
+    must stay the same for one ``root``.
     """
     ensure_checkpoint_dir(spark)
     arrivals_path, warnings_path = os.path.join(root, "arrivals"), os.path.join(root, "warnings")
 
+    def warnings() -> DataFrame:
+        """Late orders only raise an hour's count and move its warning forward."""
+        found = read_written(spark, warnings_path, WARNINGS).groupBy("place_id", "date", "hour")
+        return found.agg(F.max("rostered_staff").alias("rostered_staff"), F.max("orders").alias("orders"), F.min("warned_at").alias("warned_at"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = order_arrivals(batch).checkpoint()
         dates = sorted(row["date"] for row in new.select("date").distinct().collect())
         if not dates:
             return
-        held = read_written(spark, arrivals_path, ARRIVALS).where(F.col("date").isin(dates))
-        merged = first_arrivals(held.unionByName(new)).checkpoint()
-        replace_partitions(merged, arrivals_path, "date")
-        replace_partitions(overload_warnings(merged, rostered_staff(shifts, dates[0], dates[-1])), warnings_path, "date")
+        held = first_arrivals(read_written(spark, arrivals_path, ARRIVALS).where(F.col("date").isin(dates))).checkpoint()
+        known = first_arrivals(held.unionByName(new)).checkpoint()
+        add_rows(known.exceptAll(held), arrivals_path, "date")
+        current = overload_warnings(known, rostered_staff(shifts, dates[0], dates[-1]))
+        add_rows(current.exceptAll(warnings().where(F.col("date").isin(dates))), warnings_path, "date")
 
     writer = arriving_orders(spark, source).writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(root, "_stream"))
-    columns = ["place_id", "date", "hour", "rostered_staff", "orders", "warned_at"]
-    return writer.trigger(availableNow=True).start(), lambda: read_written(spark, warnings_path, WARNINGS).select(*columns)
+    return writer.trigger(availableNow=True).start(), warnings

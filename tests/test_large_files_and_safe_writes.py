@@ -70,7 +70,7 @@ def test_a_demand_csv_is_read_by_its_column_names(spark):
         read_hourly_demand(spark, path, "csv")
 
 
-def test_a_write_that_fails_leaves_the_earlier_table(spark):
+def test_a_write_that_fails_leaves_the_earlier_table_and_none_is_deleted(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
     failing = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).cast("long").alias("id"))
     for rows in (3, 5, 4):
@@ -79,7 +79,9 @@ def test_a_write_that_fails_leaves_the_earlier_table(spark):
             replace_table(failing, path)
         assert spark.read.parquet(path).count() == rows
     replace_table(spark.read.parquet(path).where("id > 1"), path)
-    assert spark.read.parquet(path).count() == 2 and sorted(os.listdir(os.path.dirname(path))) == ["table", "table.before"]
+    earlier = [name for name in os.listdir(os.path.dirname(path)) if name.startswith("table.before-")]
+    assert spark.read.parquet(path).count() == 2
+    assert sorted(spark.read.parquet(f"{os.path.dirname(path)}/{name}").count() for name in earlier) == [3, 4, 5]
 
 
 def test_an_empty_history_gives_empty_plans(spark):
