@@ -3,10 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from shiftcast.operators.campaigns import campaign_demand_uplift
 
 
+def test_uplift_equals_a_plain_sum_over_days_with_gaps(spark):
+    draw, first = random.Random(5), dt.date(2024, 1, 1)
+    orders = {(place, n, hour): draw.randint(1, 9) for place in range(4) for n in range(60) for hour in (9, 20) if draw.random() < 0.4}
+    demand = spark.createDataFrame([(p, first + dt.timedelta(days=n), h, o) for (p, n, h), o in orders.items()], "place_id BIGINT, date DATE, hour INT, orders BIGINT")
+    periods = {i: (draw.randrange(5), start, start + draw.randrange(20)) for i, start in enumerate(draw.choices(range(-10, 70), k=200))}
+    campaigns = spark.createDataFrame(
+        [(i, p, "promo", 1704067200 + a * 86400, 1704067200 + b * 86400) for i, (p, a, b) in periods.items()],
+        "id BIGINT, place_id BIGINT, type STRING, start_date_time BIGINT, end_date_time BIGINT",
+    )
+    found = {r["campaign_id"]: (r["orders_during"], r["orders_before"]) for r in campaign_demand_uplift(demand, campaigns).collect()}
+
+    def plain(place: int, start: int, end: int) -> int:
+        return sum(o for (p, n, _), o in orders.items() if p == place and start <= n <= end)
+
+    back = {i: 7 * -(-(b - a + 1) // 7) for i, (_, a, b) in periods.items()}
+    assert found == {i: (plain(p, a, b), plain(p, a - back[i], b - back[i])) for i, (p, a, b) in periods.items()}
+    assert campaign_demand_uplift(demand.limit(0), campaigns).where("orders_during = 0 and uplift_pct is null").count() == 200
+
+
 def test_uplift_compares_the_same_weekdays(spark):
     day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
     seconds = lambda n: n * 86400 + 1704067200
