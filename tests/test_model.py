@@ -60,3 +60,20 @@ def test_one_place_alone_matches_its_slice(spark, planted):
     alone = M.predict_demand(model, grid.where(F.col("place_id") == 200))
     sliced = M.predict_demand(model, grid).where(F.col("place_id") == 200)
     assert sorted(alone.collect()) == sorted(sliced.collect())
+
+
+def test_many_places_add_no_training_rows(spark):
+    """Beyond one place for each bin, rows of neighbouring places are learned as one, and none is lost."""
+    settings = M.ForestSettings(num_trees=5, max_depth=4, max_bins=32, min_instances=1)
+    slots = "cast(id % {0} as bigint) as place_id", "date_add(date'2024-01-01', int(id / {0}) % 7) as date", "int(6 + id / {0} / 7) as hour"
+    seen, original = [], M._model_input
+    M._model_input = lambda df, parts: seen.append(df.agg(F.count("*"), F.sum("rows")).first()) or original(df, parts)
+    try:
+        for places in (64, 640):
+            rows = spark.range(places * 7 * 4).selectExpr(*[s.format(places) for s in slots])
+            rows = demand_features(rows.withColumn("orders", F.when(F.col("place_id") < places / 2, 2).otherwise(10)))
+            model = M.fit_demand_model(rows, settings)
+            assert M.score_holdout(model, rows).where("abs(residual) > 1e-6").isEmpty()
+    finally:
+        M._model_input = original
+    assert [tuple(s) for s in seen] == [(32 * 28, 64 * 28), (32 * 28, 640 * 28)]
