@@ -139,7 +139,8 @@ def answer_planning_requests(spark: SparkSession, data_dir: str, saved_model: st
     asked = read_table(spark, data_dir, "disruption_requests").where("place_id is not null and date is not null and orders_per_staff >= 1")
     policy = ["orders_per_staff", F.least("min_staff", "max_staff").alias("lo"), F.greatest("min_staff", "max_staff").alias("hi")]
     dates = F.explode(F.sequence("date", F.date_add("date", days - 1))).alias("date")
-    slots = asked.select("scenario_id", "place_id", "date", *policy).distinct().select("scenario_id", "place_id", "orders_per_staff", "lo", "hi", dates)
+    requests = S.spread(asked.select("scenario_id", "place_id", "date", *policy).distinct(), days, "scenario_id")
+    slots = requests.select("scenario_id", "place_id", "orders_per_staff", "lo", "hi", dates)
     slots = slots.withColumn("hour", F.explode(F.sequence(*map(F.lit, S.PLANNED_HOURS))))
     forecast = M.predict_demand(PipelineModel.load(saved_model), with_calendar_features(slots))
     staffed = forecast.withColumn("staff_needed", staff_for_orders("predicted_orders", F.col("orders_per_staff"), F.col("lo"), F.col("hi")))
