@@ -9,14 +9,30 @@ from shiftcast.functions.text import strip_unicode
 from shiftcast.session import ensure_checkpoint_dir
 
 
+#: Order lines that one task joins and sums, on average at most.
+LINES_PER_TASK = 1_000_000
+
+
+def _unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Lines that count, each once: ``id``, ``order_id``, ``item_id``, ``quantity`` and any further ``columns``.
+
+    Copies of a line have its order too, so they meet among the order's lines, where the
+    join needs them anyway.  Looking for copies where the lines are read would hold all
+    lines of a task in memory, since hardly any has one.  The number of tasks follows from
+    the lines: what a task holds in memory is several times what its files take.
+    """
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // LINES_PER_TASK))
+    kept = lines.where((F.col("quantity") > 0) & F.col("item_id").isNotNull()).select("id", "order_id", "item_id", "quantity", *columns)
+    return kept.repartition(tasks, "order_id").dropDuplicates(["order_id", "id"])
+
+
 def weekly_item_forecast(order_places: DataFrame, lines: DataFrame, schedule: DataFrame) -> DataFrame:
     """Units of every item that each place can expect to sell in the schedule's days.
 
     ``order_places`` and ``lines`` are those of :func:`most_ordered_items`.  An item keeps
     its share: units sold per order of the place, times the place's forecast orders.
     """
-    kept = lines.where((F.col("quantity") > 0) & F.col("item_id").isNotNull()).select("id", "order_id", "item_id", "quantity").dropDuplicates(["id"])
-    placed = kept.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id")
+    placed = _unique_lines(lines).join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id")
     sold = placed.groupBy("place_id", "item_id").agg(F.sum("quantity").cast("long").alias("units_sold"))
     orders = order_places.groupBy("place_id").agg(F.count(F.lit(1)).alias("orders"))
     expected = schedule.groupBy("place_id").agg(F.sum("predicted_orders").alias("expected_orders"))
@@ -36,17 +52,13 @@ def most_ordered_items(order_places: DataFrame, lines: DataFrame, k: int = 10) -
     id.  The name is the item's most frequent trimmed name over those lines,
     ties to the smallest.
 
-    Copies are dropped by line id with a partial aggregate before the join, so a
-    group of copies is reduced where it is read.  An order's lines stay together
-    after the join, so its items are summed there without another shuffle.  What
+    An order's lines are brought together once: copies are dropped, places joined
+    and the order's items summed there without another shuffle.  What
     is then left, one row per place, item and name, is checkpointed and feeds
     both the ranking and the names; the top-k window runs over one row per item.
     """
-    kept = lines.where((F.col("quantity") > 0) & F.col("item_id").isNotNull()).select(
-        "id", "order_id", "item_id", "quantity", strip_unicode(F.col("item_name")).alias("item_name")
-    )
-    unique_lines = kept.dropDuplicates(["id"])
-    placed = unique_lines.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id", "inner")
+    named = _unique_lines(lines, "item_name").withColumn("item_name", strip_unicode(F.col("item_name")))
+    placed = named.join(order_places.select(F.col("id").alias("order_id"), "place_id"), "order_id", "inner")
     in_order = placed.groupBy("order_id", "place_id", "item_id", "item_name").agg(
         F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")
     )
