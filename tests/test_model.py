@@ -77,3 +77,16 @@ def test_many_places_add_no_training_rows(spark):
     finally:
         M._model_input = original
     assert [tuple(s) for s in seen] == [(32 * 28, 64 * 28), (32 * 28, 640 * 28)]
+
+
+def test_places_of_one_range_are_predicted_once(spark, monkeypatch):
+    rows = spark.range(640 * 4).selectExpr("id % 640 as place_id", "date'2024-01-01' as date", "int(6 + id / 640) as hour", "id % 640 div 64 as orders")
+    rows = demand_features(rows)
+    model = M.fit_demand_model(rows, M.ForestSettings(num_trees=5, max_depth=4, max_bins=32, min_instances=1))
+    each = {(r["place_id"], r["hour"]): r["raw_prediction"] for r in model.transform(rows).collect()}
+    seen, transform = [], M.PipelineModel.transform
+    monkeypatch.setattr(M.PipelineModel, "transform", lambda self, df: seen.append(df.count()) or transform(self, df))
+    predicted = M.raw_predictions(model, rows)
+    assert seen == [32 * 4]
+    assert predicted.columns == [*rows.columns, "raw_prediction"]
+    assert {(r["place_id"], r["hour"]): r["raw_prediction"] for r in predicted.collect()} == each and predicted.count() == 640 * 4
