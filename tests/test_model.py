@@ -90,3 +90,9 @@ def test_places_of_one_range_are_predicted_once(spark, monkeypatch):
     assert seen == [32 * 4]
     assert predicted.columns == [*rows.columns, "raw_prediction"]
     assert {(r["place_id"], r["hour"]): r["raw_prediction"] for r in predicted.collect()} == each and predicted.count() == 640 * 4
+
+
+def test_a_range_of_places_lies_in_one_part(spark):
+    merged = spark.range(320).selectExpr("double(id % 32) as place_range", "id div 32 as hour", "1D as label", "1D as rows")
+    parts = M._model_input(merged, 4).groupBy(F.spark_partition_id().alias("part")).agg(F.min("place_range"), F.max("place_range"), F.count("*"))
+    assert sorted(map(tuple, parts.collect())) == [(i, 8.0 * i, 8.0 * i + 7, 80) for i in range(4)]
