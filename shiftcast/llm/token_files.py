@@ -83,8 +83,8 @@ def _blocks(vocabulary: str):
 
         for batch in batches:
             kind = batch.column(0).type
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                texts.append(words.of(text.as_py()) + end)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.of_each(batch.column(1))):
+                texts.append(ids + end)
                 doc_ids.append(doc_id)
                 ends.append(ends[-1] + len(texts[-1]) // 4)
                 if ends[-1] >= TOKENS_PER_BLOCK:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +22,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 MOST_WORDS_KEPT = 250_000
 LONGEST_WORD_KEPT = 64
 CLOSING_MARKS = ".,!;:?%&$#*"
+#: Bytes of text whose words are looked up together.
+TEXT_AT_ONCE = 1 << 22
 LENGTHS_PER_BLOCK = 1024
 
 
@@ -73,10 +78,9 @@ class WordIds(dict):
     def _ids(self, word: str) -> bytes:
         return np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode those words together that are new, which takes half the time of one after another."""
-        new = {self._stem(w) for w in set(words) if w not in self and w not in self._aside and len(w) <= LONGEST_WORD_KEPT}
-        new = [w for w in new if w and w not in self and w not in self._aside and "<|" not in w]
+    def _learn(self, stems: set[str]) -> None:
+        """Encode those stems together that are new, which takes half the time of one after another."""
+        new = [w for w in stems if w and w not in self and w not in self._aside and len(w) <= LONGEST_WORD_KEPT and "<|" not in w]
         if len(new) < 2:
             return
         found = self._encode(" ".join(new), add_special_tokens=False)
@@ -91,9 +95,26 @@ class WordIds(dict):
         if not text:
             return b""
         words = text.replace("\n", " ").split(" ")
-        self._learn(words)
+        self._learn({self._stem(w) for w in set(words) if w not in self and w not in self._aside and len(w) <= LONGEST_WORD_KEPT})
         return b"".join(map(self.__getitem__, words))
 
+    def of_each(self, texts: pa.Array) -> Iterator[bytes]:
+        """What :meth:`of` gives for each text.
+
+        A word is looked up once for some megabytes of texts, however often they have it.
+        Only stems and closing marks are kept, so that more words fit in.
+        """
+        texts = pc.fill_null(texts, "")
+        stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // TEXT_AT_ONCE
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(texts)]):
+            words = pc.ascii_split_whitespace(texts.slice(start, end - start))
+            coded = words.flatten().dictionary_encode()
+            different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            stems = list(map(self._stem, different))
+            self._learn(set(stems))
+            ids = [self[stem] + self[word[len(stem) :]] if len(stem) < len(word) else self[stem] for word, stem in zip(different, stems)]
+            yield from pc.binary_join(pa.ListArray.from_arrays(words.offsets, pa.array(ids, pa.binary()).take(coded.indices)), b"").to_pylist()
+
 
 @lru_cache(maxsize=1)
 def word_ids(vocabulary: str) -> WordIds:

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftcast.llm import licenses, mixing, packing, quality, sharding, simhash
+from shiftcast.llm import licenses, mixing, packing, quality, sharding, simhash, tokens
 from shiftcast.llm.tokens import WordIds, length_histogram, read_vocabulary, word_ids
 from tests.llm import corpora
 
@@ -182,6 +183,27 @@ def test_word_by_word_ids_equal_those_of_whole_texts(vocabulary):
         assert ids == encode(text, add_special_tokens=False).ids, text[:50]
 
 
+@pytest.mark.parametrize("at_once", [1, 5000, 1 << 22])
+def test_ids_of_many_texts_look_up_a_shared_word_once(vocabulary, monkeypatch, at_once):
+    monkeypatch.setattr(tokens, "TEXT_AT_ONCE", at_once)
+    encode = Tokenizer.from_str(vocabulary).encode
+    texts = [None, "", " \t", "one\ttwo\r\n\x0bthree\x0c!\x1f!", "a\xa0b\u2003c", "x<|endoftext|>y", "İ, ẞ. ΣΣ", "z" * 200, *(r[1] for r in corpora.rows()), None]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(vocabulary).of_each(pa.array(texts, pa.string()))]
+    assert found == [encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert list(WordIds(vocabulary).of_each(pa.array([], pa.string()))) == []
+
+    class Counted(WordIds):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    words = Counted(vocabulary)
+    assert len(list(words.of_each(pa.array(["same few words"] * 1000)))) == 1000
+    assert words.asked <= {1: 3000, 5000: 12}.get(at_once, 3)
+
+
 def test_texts_without_spaces_do_not_fill_the_cache(vocabulary):
     words = WordIds(vocabulary)
     for i in range(50):
