@@ -31,10 +31,15 @@ def counted_shifts(shifts: DataFrame) -> DataFrame:
 
 def rostered_staff(shifts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Employees on duty per place, date and hour from ``first`` to ``last``: those whose shifts cover the whole UTC hour."""
+    return staff_on_duty(counted_shifts(shifts), first, last)
+
+
+def staff_on_duty(counted: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """:func:`rostered_staff` of shifts that :func:`counted_shifts` has cleaned."""
     days = [(day - dt.date(1970, 1, 1)).days for day in (first, last)]
     opening = F.greatest(F.ceil(F.col("start_time") / 3600), F.lit(24 * days[0]))
     closing = F.least(F.floor(F.col("end_time") / 3600), F.lit(24 * days[1] + 24)) - 1
-    hours = counted_shifts(shifts).where(closing >= opening).select("place_id", "employee_id", F.explode(F.sequence(opening, closing)).alias("at"))
+    hours = counted.where(closing >= opening).select("place_id", "employee_id", F.explode(F.sequence(opening, closing)).alias("at"))
     at = 3600 * F.col("at")
     slot = [F.col("place_id"), utc_date_of_seconds(at).alias("date"), utc_hour_of_seconds(at).alias("hour")]
     return hours.select(*slot, "employee_id").groupBy("place_id", "date", "hour").agg(F.countDistinct("employee_id").cast("int").alias("rostered_staff"))
@@ -72,9 +77,10 @@ def overload_warnings(arrivals: DataFrame, on_duty: DataFrame, policy: StaffingP
     """The hours with more orders than the rostered staff can handle, and when the first order too many arrived.
 
     Only days on which a place has any staff are watched; an hour without staff can handle no order."""
-    days = on_duty.select("place_id", "date").distinct()
-    watched = arrivals.join(days, ["place_id", "date"]).join(on_duty, ["place_id", "date", "hour"], "left")
-    watched = watched.withColumn("rostered_staff", F.coalesce("rostered_staff", F.lit(0)))
+    # One row per day, so that orders are shuffled once, by place and date, for the join and all that follows.
+    days = on_duty.groupBy("place_id", "date").agg(F.map_from_entries(F.collect_list(F.struct("hour", "rostered_staff"))).alias("staff"))
+    staff = F.coalesce(F.try_element_at("staff", F.col("hour")), F.lit(0))
+    watched = arrivals.join(days, ["place_id", "date"]).withColumn("rostered_staff", staff).drop("staff")
     place = F.row_number().over(Window.partitionBy("place_id", "date", "hour").orderBy("received_at", "id"))
     too_many = F.col("place") == policy.orders_per_staff * F.col("rostered_staff") + 1
     hours = watched.withColumn("place", place).groupBy("place_id", "date", "hour", "rostered_staff").agg(

@@ -13,6 +13,7 @@ from shiftcast.operators import roster as R
 from shiftcast.plans import demand_jobs, roster_jobs, schedule_jobs
 from shiftcast.plans import reference_sql as SQL
 from shiftcast.sources.tables import RAW_SCHEMAS, read_table
+from shiftcast.streaming import overload_stream
 from shiftcast.streaming.overload_stream import start_overload_stream
 from tests.conftest import assert_same_rows, data_root, duck_for
 
@@ -59,6 +60,25 @@ def test_the_first_order_too_many_warns_and_a_restart_changes_nothing(spark):
     assert found == [[], *[[(7, dt.date(2024, 1, 8), 9, 1, 12, arrived(480))]] * 2]
 
 
+def test_the_roster_is_cleaned_once_for_all_batches(spark, monkeypatch):
+    """Orders of three days in four files, each file a batch; the last day's staff are needed twice."""
+    landing, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for file, day in enumerate((0, 1, 2, 2)):
+        at = MONDAY + 86400 * day + 9 * 3600
+        arrived = dt.datetime.fromtimestamp(at + file, dt.timezone.utc).replace(tzinfo=None)
+        rows = [(100 * file + i, 7, None, at, None, 1.0, "x", "y", None, None, arrived, None, None, None) for i in range(5 + day)]
+        spark.createDataFrame(rows, RAW_SCHEMAS["fct_orders"]).coalesce(1).write.mode("append").parquet(landing)
+    cleaned, finish, arriving = [], R.finish_table, overload_stream.arriving_orders
+    monkeypatch.setattr(R, "finish_table", lambda df: cleaned.append(df) or finish(df))
+    monkeypatch.setattr(overload_stream, "arriving_orders", lambda session, source: arriving(session, source, 1))
+    staff = shifts(spark, [(1, 7, 1, 10, 11, "planned"), (2, 7, 2, 57, 58, "planned")])
+    query, warnings = start_overload_stream(spark, landing, staff, root)
+    query.awaitTermination()
+    found = sorted((str(r["date"]), r["hour"], r["rostered_staff"], r["orders"]) for r in warnings().collect())
+    assert found == [("2024-01-08", 9, 0, 5), ("2024-01-10", 9, 1, 14)]
+    assert len(cleaned) == 1
+
+
 def test_coverage_and_item_forecast_follow_the_schedule(spark, sf_dir):
     coverage = roster_jobs.roster_coverage(spark, sf_dir)
     schedule = schedule_jobs.forecast_all_places(spark, sf_dir)
